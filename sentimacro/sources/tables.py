@@ -97,8 +97,15 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
-    """Scan a stored table, keeping only ``columns`` when given."""
-    df = spark.read.parquet(table_path(root, name))
+    """Scan a stored table, keeping only ``columns`` when given.
+
+    Known tables are read with their declared schema, which skips the footer
+    inference job a schema-less read starts.
+    """
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    df = reader.parquet(table_path(root, name))
     if columns:
         df = df.select(*columns)
     return df
