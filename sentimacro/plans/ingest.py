@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sentimacro.operators import ingest as ing
 from sentimacro.operators import quality as q
+from sentimacro.plans import sqltext as sq
 from sentimacro.plans.macro import DEFAULT_END, DEFAULT_START
 from sentimacro.sources.files import append_rows, export_csv
 from sentimacro.sources.tables import Tables, table_path
@@ -148,3 +149,107 @@ def run_news_load(spark: SparkSession, cache_root: str, store_root: str,
     append_rows(new, table_path(store_root, "daily_news"))
     after = store("daily_news", "article_id").count()
     return {"new_rows": added, "stored_before": before, "stored_after": after}
+
+
+# ---------------------------------------------------------------- reference SQL
+
+CANDIDATES_SQL = """
+WITH usable AS (
+  SELECT agency_code, series_code, CAST(date_trunc('month', obs_date) AS DATE) AS month_date,
+         obs_date, fetched_at, value
+  FROM series_observations
+  WHERE series_code IN (SELECT indicator_code FROM indicators)
+    AND obs_date BETWEEN DATE '2007-01-01' AND DATE '2023-12-31'
+    AND value IS NOT NULL AND NOT isnan(value)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY agency_code, series_code, month_date
+                               ORDER BY obs_date DESC, fetched_at DESC) AS rn
+  FROM usable)
+SELECT r.month_date, a.agency_id, i.indicator_id, r.value AS indicator_value
+FROM ranked r JOIN source_agencies a ON a.agency_code = r.agency_code
+JOIN indicators i ON i.indicator_code = r.series_code
+WHERE r.rn = 1
+"""
+
+LOAD_MACRO_SERIES_SQL = f"""
+WITH cand AS ({CANDIDATES_SQL}),
+fresh AS (
+  SELECT c.* FROM cand c
+  WHERE NOT EXISTS (SELECT 1 FROM monthly_macro_indicators m
+                    WHERE m.month_date = c.month_date AND m.agency_id = c.agency_id
+                      AND m.indicator_id = c.indicator_id))
+SELECT (SELECT coalesce(max(record_id), 0) FROM monthly_macro_indicators)
+       + row_number() OVER (ORDER BY month_date, agency_id, indicator_id) AS record_id,
+       month_date, agency_id, indicator_id, indicator_value
+FROM fresh
+"""
+
+MACRO_LOAD_REPORT_SQL = f"""
+WITH cand AS ({CANDIDATES_SQL}),
+flags AS (
+  SELECT EXISTS (SELECT 1 FROM monthly_macro_indicators m
+                 WHERE m.month_date = c.month_date AND m.agency_id = c.agency_id
+                   AND m.indicator_id = c.indicator_id) AS stored
+  FROM cand c),
+counts AS (
+  SELECT count(*) AS input_rows, count(*) FILTER (WHERE stored) AS skipped_rows,
+         (SELECT count(*) FROM monthly_macro_indicators) AS stored_before
+  FROM flags)
+SELECT input_rows, skipped_rows, input_rows - skipped_rows AS new_rows, stored_before,
+       stored_before + input_rows - skipped_rows AS stored_after
+FROM counts
+"""
+
+SCORE_CACHE_SQL = f"""
+WITH best AS (
+  SELECT article_id, probs,
+         row_number() OVER (PARTITION BY article_id ORDER BY scored_at DESC, model_id DESC) AS rn
+  FROM model_outputs WHERE probs IS NOT NULL),
+raw1 AS (
+  SELECT article_id, title, time_text, source_file,
+         row_number() OVER (PARTITION BY article_id ORDER BY source_file, row_no) AS rn
+  FROM raw_news WHERE article_id IS NOT NULL)
+SELECT b.article_id, {sq.day_first_date('r.time_text')} AS Date, r.title AS Title,
+       {sq.net_score('b.probs')} AS Sentiment_Score, {sq.top_label('b.probs')} AS Label,
+       r.source_file
+FROM best b LEFT JOIN raw1 r ON r.article_id = b.article_id AND r.rn = 1
+WHERE b.rn = 1
+"""
+
+ASSEMBLE_SCORE_CACHE_SQL = f"""
+SELECT article_id, Date, Title, Sentiment_Score, Label FROM ({SCORE_CACHE_SQL})
+"""
+
+CONFORMED_NEWS_SQL = f"""
+SELECT article_id AS src, Date, substr(Title, 1, 500) AS Title, Sentiment_Score,
+       substr(Label, 1, 50) AS Label, source_file,
+       {sq.title_key('substr(Title, 1, 500)')} AS k
+FROM ({SCORE_CACHE_SQL}) WHERE Date IS NOT NULL AND Title IS NOT NULL
+"""
+
+LOAD_NEWS_SQL = f"""
+WITH conf AS ({CONFORMED_NEWS_SQL}),
+stored_keys AS (SELECT DISTINCT {sq.title_key('title')} AS k FROM daily_news),
+fresh AS (SELECT * FROM conf WHERE k NOT IN (SELECT k FROM stored_keys))
+SELECT (SELECT coalesce(max(article_id), 0) FROM daily_news)
+       + row_number() OVER (ORDER BY Date, src) AS article_id,
+       Date AS news_date, Title AS title, 'kaggle' AS source_name,
+       coalesce((SELECT min(region_id) FROM source_regions WHERE region_code = 'US'), 1)
+           AS region_id,
+       Sentiment_Score AS sentiment_score, Label AS sentiment_label,
+       substr(source_file, 1, 500) AS lake_pointer_url
+FROM fresh
+"""
+
+NEWS_LOAD_REPORT_SQL = f"""
+WITH conf AS ({CONFORMED_NEWS_SQL}),
+stored_keys AS (SELECT DISTINCT {sq.title_key('title')} AS k FROM daily_news),
+counts AS (
+  SELECT count(*) AS input_rows,
+         count(*) FILTER (WHERE k IN (SELECT k FROM stored_keys)) AS skipped_rows,
+         (SELECT count(*) FROM daily_news) AS stored_before
+  FROM conf)
+SELECT input_rows, skipped_rows, input_rows - skipped_rows AS new_rows, stored_before,
+       stored_before + input_rows - skipped_rows AS stored_after
+FROM counts
+"""

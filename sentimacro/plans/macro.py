@@ -430,3 +430,63 @@ grid AS (
 SELECT g.agency_code, g.series_code, g.month_date, v.value
 FROM grid g LEFT JOIN last_values v USING (agency_code, series_code, month_date)
 """
+
+ALIGN_SERIES_DAILY_SQL = """
+WITH picked AS (
+  SELECT * FROM series_observations
+  WHERE series_code IN ('CPIAUCSL', 'UNRATE', 'FEDFUNDS', 'INDPRO')),
+keys AS (SELECT DISTINCT agency_code, obs_date FROM picked),
+best AS (
+  SELECT agency_code, obs_date, series_code, value,
+         row_number() OVER (PARTITION BY agency_code, obs_date, series_code
+                            ORDER BY fetched_at DESC) AS rn
+  FROM picked WHERE value IS NOT NULL AND NOT isnan(value))
+SELECT k.agency_code, k.obs_date,
+       (SELECT value FROM best b WHERE b.agency_code = k.agency_code AND b.obs_date = k.obs_date
+        AND b.series_code = 'CPIAUCSL' AND rn = 1) AS CPIAUCSL,
+       (SELECT value FROM best b WHERE b.agency_code = k.agency_code AND b.obs_date = k.obs_date
+        AND b.series_code = 'UNRATE' AND rn = 1) AS UNRATE,
+       (SELECT value FROM best b WHERE b.agency_code = k.agency_code AND b.obs_date = k.obs_date
+        AND b.series_code = 'FEDFUNDS' AND rn = 1) AS FEDFUNDS,
+       (SELECT value FROM best b WHERE b.agency_code = k.agency_code AND b.obs_date = k.obs_date
+        AND b.series_code = 'INDPRO' AND rn = 1) AS INDPRO
+FROM keys k
+"""
+
+INDICATOR_PCT_CHANGE_SQL = """
+WITH m AS (
+  SELECT record_id, agency_id, indicator_id, month_date,
+         CASE WHEN isnan(indicator_value) THEN NULL ELSE indicator_value END AS v
+  FROM monthly_macro_indicators),
+mv AS (
+  SELECT agency_id, indicator_id, month_date,
+         first(v ORDER BY v IS NULL, record_id DESC) AS v
+  FROM m GROUP BY agency_id, indicator_id, month_date),
+spans AS (
+  SELECT agency_id, indicator_id, min(month_date) AS lo, max(month_date) AS hi
+  FROM mv GROUP BY agency_id, indicator_id),
+grid AS (
+  SELECT agency_id, indicator_id,
+         CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month_date
+  FROM spans),
+filled AS (
+  SELECT g.agency_id, g.indicator_id, g.month_date,
+         last_value(mv.v IGNORE NULLS) OVER (
+           PARTITION BY g.agency_id, g.indicator_id ORDER BY g.month_date
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS f
+  FROM grid g LEFT JOIN mv ON mv.agency_id = g.agency_id AND mv.indicator_id = g.indicator_id
+                          AND mv.month_date = g.month_date),
+lagged AS (
+  SELECT *, lag(f, 1) OVER w AS f1, lag(f, 12) OVER w AS f12
+  FROM filled WINDOW w AS (PARTITION BY agency_id, indicator_id ORDER BY month_date))
+SELECT m.record_id, m.agency_id, m.indicator_id, m.month_date,
+       CASE WHEN l.f1 = 0 THEN NULL ELSE (l.f / l.f1 - 1) * 100 END AS mom_pct,
+       CASE WHEN l.f12 = 0 THEN NULL ELSE (l.f / l.f12 - 1) * 100 END AS yoy_pct
+FROM m JOIN lagged l ON l.agency_id = m.agency_id AND l.indicator_id = m.indicator_id
+                    AND l.month_date = m.month_date
+"""
+
+INDICATOR_CHART_SERIES_SQL = f"""
+SELECT month_date, region_id, region_name, cpi_value AS value
+FROM ({MONTHLY_REGION_WIDE_SQL}) WHERE cpi_value IS NOT NULL
+"""

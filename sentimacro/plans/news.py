@@ -11,6 +11,7 @@ from sentimacro.functions.values import display_date, score_text, sign_class, te
 from sentimacro.operators import headlines as hl
 from sentimacro.operators import news as nw
 from sentimacro.operators import scoring as sc
+from sentimacro.plans import sqltext as sq
 from sentimacro.sources.files import append_rows
 from sentimacro.sources.tables import Tables, table_path
 
@@ -208,3 +209,48 @@ SELECT title_key, count(*) AS row_count,
        count(DISTINCT source_file) AS file_count
 FROM k GROUP BY title_key HAVING count(*) >= 2
 """
+
+PREPARED_ROWS_SQL = f"""
+SELECT *, {sq.day_first_date('time_text')} AS news_date
+FROM raw_news
+WHERE NOT {sq.missing('title')} AND NOT {sq.missing('content')} AND NOT {sq.missing('time_text')}
+"""
+
+
+def _clean_sql(col: str) -> str:
+    no_ascii = f"regexp_replace({col}, '[^\\x00-\\x7f]+', ' ', 'g')"
+    return f"trim(regexp_replace({no_ascii}, '{sq.WS_CLASS}+', ' ', 'g'))"
+
+
+PREPARE_NEWS_FOR_SCORING_SQL = f"""
+WITH kept AS (SELECT * FROM ({PREPARED_ROWS_SQL}) WHERE news_date IS NOT NULL),
+top AS (SELECT coalesce(max(article_id), 0) AS m FROM raw_news)
+SELECT coalesce(article_id, (SELECT m FROM top) + CASE WHEN article_id IS NULL THEN
+         row_number() OVER (PARTITION BY article_id IS NULL ORDER BY news_date, source_file, row_no)
+       END) AS article_id,
+       news_date, title,
+       substr({_clean_sql('title')} || '. ' || {_clean_sql('content')}, 1, 512) AS text
+FROM kept
+"""
+
+RAW_NEWS_REJECTS_SQL = f"""
+SELECT source_file, row_no, article_id,
+       CASE WHEN {sq.missing('title')} THEN 'missing_title'
+            WHEN {sq.missing('content')} THEN 'missing_content'
+            WHEN {sq.missing('time_text')} THEN 'missing_date'
+            ELSE 'bad_date' END AS reason
+FROM raw_news
+WHERE {sq.missing('title')} OR {sq.missing('content')} OR {sq.missing('time_text')}
+   OR ({sq.day_first_date('time_text')}) IS NULL
+"""
+
+PENDING_SCORING_WORK_SQL = f"""
+WITH ids AS (SELECT DISTINCT article_id FROM ({PREPARE_NEWS_FOR_SCORING_SQL})),
+mine AS (SELECT * FROM model_outputs WHERE model_id = 'sentclf-base-v1')
+SELECT i.article_id,
+       CASE WHEN EXISTS (SELECT 1 FROM mine m WHERE m.article_id = i.article_id
+                         AND m.probs IS NULL) THEN 'failed' ELSE 'new' END AS status
+FROM ids i
+WHERE NOT EXISTS (SELECT 1 FROM mine m WHERE m.article_id = i.article_id
+                  AND m.probs IS NOT NULL)
+"""

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimacro.operators import quality as q
-from sentimacro.operators.ingest import series_candidates, requested_rows
+from sentimacro.operators.ingest import requested_rows, series_candidates
+from sentimacro.plans.ingest import CANDIDATES_SQL
 from sentimacro.plans.macro import DEFAULT_END, DEFAULT_START
-from sentimacro.sources.tables import NOT_NULL, ROLES, Tables
+from sentimacro.sources.tables import MAX_LENGTHS, NOT_NULL, ROLES, SCHEMAS, Tables
 
 # (table, key columns, compare ignoring case and trailing spaces)
 KEY_RULES = [
@@ -160,3 +161,50 @@ UNION ALL
 SELECT 'user_access', 'role_id', access_id, role_id FROM user_access
 WHERE role_id NOT IN (1, 2, 3)
 """
+
+IGNORED_REVISIONS_SQL = f"""
+WITH cand AS ({CANDIDATES_SQL})
+SELECT m.record_id, m.indicator_value AS stored_value, c.indicator_value AS incoming_value
+FROM monthly_macro_indicators m
+JOIN cand c ON c.month_date = m.month_date AND c.agency_id = m.agency_id
+           AND c.indicator_id = m.indicator_id
+WHERE m.indicator_value IS NULL OR m.indicator_value <> c.indicator_value
+"""
+
+
+def _key_text_sql(col: str, dtype: str, ignore_case: bool) -> str:
+    if dtype == "date":
+        text = f"strftime({col}, '%Y-%m-%d')"
+    elif ignore_case:
+        text = f"lower(rtrim({col}))"
+    else:
+        text = f"CAST({col} AS VARCHAR)"
+    return f"coalesce({text}, 'NULL')"
+
+
+def _duplicate_key_sql() -> str:
+    parts = []
+    for table, cols, ci in KEY_RULES:
+        types = {f.name: f.dataType.simpleString() for f in SCHEMAS[table].fields}
+        texts = [_key_text_sql(c, types[c], ci) for c in cols]
+        parts.append(f"SELECT '{table}' AS table_name, '{','.join(cols)}' AS key_columns, "
+                     f"concat_ws('|', {', '.join(texts)}) AS key_text, count(*) AS row_count "
+                     f"FROM {table} GROUP BY {', '.join(texts)} HAVING count(*) > 1")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _column_violation_sql() -> str:
+    parts = []
+    for table, cols in NOT_NULL.items():
+        rid = ROW_IDS[table]
+        for c in cols:
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, {rid} AS row_id, "
+                         f"'null' AS problem FROM {table} WHERE {c} IS NULL")
+        for c, n in MAX_LENGTHS.get(table, {}).items():
+            parts.append(f"SELECT '{table}', '{c}', {rid}, 'too_long' FROM {table} "
+                         f"WHERE length({c}) > {n}")
+    return "\nUNION ALL\n".join(parts)
+
+
+DUPLICATE_KEY_REPORT_SQL = _duplicate_key_sql()
+COLUMN_VIOLATION_REPORT_SQL = _column_violation_sql()

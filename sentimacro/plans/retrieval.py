@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from sentimacro.operators import access as acc
 from sentimacro.operators import retrieval as rt
 from sentimacro.operators.news import monthly_sentiment
-from sentimacro.plans.macro import between_dates, monthly_region_wide
+from sentimacro.plans.access import VISIBLE_REGIONS_SQL
+from sentimacro.plans.macro import MONTHLY_REGION_WIDE_SQL, between_dates, monthly_region_wide
 from sentimacro.sources.tables import Tables
 
 DEFAULT_FILE = "lake/raw/news/us_headlines_default.csv"
@@ -116,3 +117,24 @@ FROM daily_news n JOIN source_regions r ON r.region_id = n.region_id
 WHERE n.news_date BETWEEN DATE '2007-01-01' AND DATE '2023-12-31'
 GROUP BY 1, 2, 3
 """
+
+
+def _user_regions_sql(user_id: int) -> str:
+    return f"SELECT * FROM ({VISIBLE_REGIONS_SQL}) WHERE user_id = {int(user_id)}"
+
+
+DASHBOARD_NEWS_ROWS_SQL = f"""
+SELECT n.article_id, n.news_date, n.title, n.source_name, n.region_id, n.sentiment_score,
+       n.sentiment_label, n.lake_pointer_url
+FROM daily_news n
+WHERE n.news_date BETWEEN DATE '2007-01-01' AND DATE '2023-12-31'
+  AND n.region_id IN (SELECT region_id FROM ({_user_regions_sql(1)}))
+"""
+
+DASHBOARD_MONTHLY_ROWS_SQL = f"""
+SELECT * FROM ({MONTHLY_REGION_WIDE_SQL})
+WHERE month_date BETWEEN DATE '2007-01-01' AND DATE '2023-12-31'
+  AND region_id IN (SELECT region_id FROM ({_user_regions_sql(1)}))
+"""
+
+ARTICLE_BY_ID_ENTITLED_SQL = DASHBOARD_NEWS_ROWS_SQL
