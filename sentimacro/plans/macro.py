@@ -18,6 +18,7 @@ from sentimacro.operators import timeseries as ts
 from sentimacro.operators.dims import label_observations, with_region_columns
 from sentimacro.operators.news import monthly_sentiment as _monthly_sentiment
 from sentimacro.operators.news import monthly_sentiment_volume
+from sentimacro.sources.files import export_csv
 from sentimacro.sources.tables import HEADLINE_CODES, WIDE_COLUMNS, Tables
 
 WIDE_OUTPUT = ["month_date", "region_id", "region_code", "region_name", "region_type",
@@ -263,6 +264,12 @@ def research_dataset(spark: SparkSession, root: str, cutoff=RESEARCH_CUTOFF) ->
         "agency_code", "month_date", *FEATURE_COLUMNS, "News_Sentiment", "Article_Count")
 
 
+def write_research_dataset(spark: SparkSession, root: str, path: str,
+                           cutoff=RESEARCH_CUTOFF) -> str:
+    """Export the research dataset as CSV with a header row."""
+    return export_csv(research_dataset(spark, root, cutoff), path)
+
+
 def sentiment_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per agency, research months with and without news sentiment."""
     has = F.col("News_Sentiment").isNotNull()

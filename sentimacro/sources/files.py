@@ -22,9 +22,11 @@ SCORE_CACHE_SCHEMA = T.StructType([
 
 
 def _csv(spark: SparkSession):
-    return (spark.read.option("header", True).option("multiLine", True)
+    """CSV reader: header, quoted line breaks, doubled quotes; an empty field is null and a
+    quoted empty field is an empty string."""
+    return (spark.read.format("csv").option("header", True).option("multiLine", True)
             .option("escape", '"').option("quote", '"').option("encoding", "UTF-8")
-            .option("mode", "PERMISSIVE"))
+            .option("mode", "PERMISSIVE").option("nullValue", "\u0000"))
 
 
 def read_raw_news(spark: SparkSession, path: str) -> DataFrame:
@@ -40,7 +42,7 @@ def read_raw_news(spark: SparkSession, path: str) -> DataFrame:
     if absent:
         raise ValueError(f"news CSV lacks required columns: {', '.join(absent)}")
     schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    df = (_csv(spark).schema(schema).option("nullValue", "\u0000").load(path)
+    df = (_csv(spark).schema(schema).load(path)
           .withColumn("source_file", F.col("_metadata.file_path")))
     w = Window.partitionBy("source_file").orderBy(F.monotonically_increasing_id())
     aid = F.col("article_id").cast("long") if "article_id" in header else F.lit(None).cast("long")
@@ -77,7 +79,9 @@ def read_checkpoints(spark: SparkSession, folder: str, pattern: str = "batch_*.c
 
 def export_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV part files with a header row; fails if ``path`` exists."""
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
     return path
 
 
