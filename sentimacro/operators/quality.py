@@ -38,6 +38,26 @@ def duplicate_keys(df: DataFrame, table: str, columns: list[str],
                          "row_count")
 
 
+def key_texts(df: DataFrame, table: str, rules: list[tuple[list[str], bool]]) -> DataFrame:
+    """One row per table row and key rule: (table_name, key_columns, key_text).
+
+    All of a table's key rules come from one scan, so a table with several
+    keys is read once.
+    """
+    types = dict(df.dtypes)
+    keys = [F.struct(F.lit(",".join(cols)).alias("key_columns"),
+                     F.concat_ws("|", *[_as_text(c, types[c], ci) for c in cols]).alias("key_text"))
+            for cols, ci in rules]
+    return df.select(F.explode(F.array(*keys)).alias("_k")).select(
+        F.lit(table).alias("table_name"), "_k.key_columns", "_k.key_text")
+
+
+def held_twice(keyed: DataFrame) -> DataFrame:
+    """Key values held by two or more rows, from ``key_texts`` rows of any tables."""
+    return (keyed.groupBy("table_name", "key_columns", "key_text")
+            .agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1"))
+
+
 def orphans(child: DataFrame, table: str, column: str, row_id: str,
             parent: DataFrame | None = None, parent_key: str | None = None,
             allowed: list | None = None) -> DataFrame:

@@ -59,10 +59,20 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
-    """Primary and natural key values held by more than one row."""
+    """Primary and natural key values held by more than one row.
+
+    Each table is scanned once for all of its keys, and one aggregate over
+    the union finds the values held twice.
+    """
     t = Tables(spark, root)
-    return _union([q.duplicate_keys(t(table, *cols), table, cols, ci)
-                   for table, cols, ci in KEY_RULES])
+    by_table: dict[str, list] = {}
+    for table, cols, ci in KEY_RULES:
+        by_table.setdefault(table, []).append((cols, ci))
+    keyed = []
+    for table, rules in by_table.items():
+        cols = list(dict.fromkeys(c for rule_cols, _ in rules for c in rule_cols))
+        keyed.append(q.key_texts(t(table, *cols), table, rules))
+    return q.held_twice(_union(keyed))
 
 
 def orphan_report(spark: SparkSession, root: str) -> DataFrame:
