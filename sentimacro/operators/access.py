@@ -37,6 +37,20 @@ def active_users(users: DataFrame, user_ids=None) -> DataFrame:
     return active
 
 
+def grants_for(grants: DataFrame, users: DataFrame, usernames=None, user_ids=None) -> DataFrame:
+    """Grants of the chosen active users (all active users when none are chosen).
+
+    Usernames match ignoring case and trailing spaces.
+    """
+    chosen = users.where(F.col("is_active"))
+    if usernames is not None:
+        chosen = chosen.where(F.lower(F.rtrim("username")).isin(
+            [u.rstrip(" ").lower() for u in usernames]))
+    if user_ids is not None:
+        chosen = chosen.where(F.col("user_id").isin([int(u) for u in user_ids]))
+    return grants.join(chosen.select("user_id"), "user_id", "left_semi")
+
+
 def user_permissions(grants: DataFrame, users: DataFrame, companies: DataFrame,
                      regions: DataFrame) -> DataFrame:
     """One row per grant of a known user and role, with role, company and region names."""

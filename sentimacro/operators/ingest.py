@@ -70,6 +70,27 @@ def new_observations(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return candidates.join(stored.select(*MACRO_KEY), MACRO_KEY, "left_anti")
 
 
+def new_assets(incoming: DataFrame, stored: DataFrame, order: str = "asset_id") -> DataFrame:
+    """Insert-if-absent on (asset_name, as_of_date), as if rows were inserted in ``order``.
+
+    Rows whose pair is stored drop; among incoming rows sharing a pair only the
+    first in ``order`` is kept.  A grouped ``min_by`` picks it, so a pair held
+    by many rows is reduced map-side.
+    """
+    keys = ["asset_name", "as_of_date"]
+    fresh = incoming.join(stored.select(*keys), keys, "left_anti")
+    others = [c for c in incoming.columns if c not in keys]
+    first = F.min_by(F.struct(*others), F.col(order)).alias("_row")
+    return (fresh.groupBy(*keys).agg(first)
+            .select(*[F.col(f"_row.{c}").alias(c) if c not in keys else F.col(c)
+                      for c in incoming.columns]))
+
+
+def drop_incomplete(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Rows without null (or NaN) in any of ``columns``, or in any column when omitted."""
+    return df.na.drop(how="any", subset=columns)
+
+
 def with_new_ids(df: DataFrame, stored: DataFrame, stored_id: str, order: list[str],
                  id_col: str) -> DataFrame:
     """Dense ids above the stored maximum, in ``order``."""

@@ -25,6 +25,13 @@ def news_order() -> list:
     return [F.col("news_date").desc(), F.col("article_id").desc()]
 
 
+def in_regions(df: DataFrame, region_ids, column: str = "region_id") -> DataFrame:
+    """Rows whose region is listed; an empty or missing list means no filter."""
+    if not region_ids:
+        return df
+    return df.where(F.col(column).isin([int(r) for r in region_ids]))
+
+
 def choose_regions(visible: DataFrame, choice: str = "Global") -> DataFrame:
     """'Global' keeps every visible region; another name keeps that region only."""
     if choice == "Global":

@@ -84,6 +84,17 @@ def pending_work(article_ids: DataFrame, outputs: DataFrame, model_id: str) -> D
                     .otherwise(F.lit("new")).alias("status")))
 
 
+def scoring_progress(article_ids: DataFrame, outputs: DataFrame, model_id: str) -> DataFrame:
+    """Total, done and remaining article counts for one model, in one row."""
+    ids = article_ids.select("article_id").distinct()
+    done = (successful(outputs, model_id).select("article_id").distinct()
+            .withColumn("_done", F.lit(True)))
+    flags = ids.join(done, "article_id", "left")
+    return flags.agg(F.count(F.lit(1)).alias("total"),
+                     F.count_if(F.col("_done").isNotNull()).alias("done"),
+                     F.count_if(F.col("_done").isNull()).alias("remaining"))
+
+
 def checkpoint_scores(outputs: DataFrame) -> DataFrame:
     """Net score and top label of every successful checkpoint row."""
     return successful(outputs).select("article_id", "batch_no", "model_id", "scored_at",
