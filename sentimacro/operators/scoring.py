@@ -41,6 +41,11 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
             .select("source_file", "row_no", "article_id", "reason"))
 
 
+def quarantined_rows(raw: DataFrame) -> DataFrame:
+    """Whole raw rows left out of scoring, each with its first reason."""
+    return raw.withColumn("reason", reject_reason(raw)).where(F.col("reason").isNotNull())
+
+
 def prepare_articles(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Dated, numbered articles with the model input text.
 

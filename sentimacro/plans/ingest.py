@@ -79,15 +79,22 @@ def _refuse_bad_rows(rows: DataFrame, table: str, key: list[str], row_id: str) -
 
 def run_macro_load(spark: SparkSession, raw_root: str, store_root: str, codes=None,
                    start=DEFAULT_START, end=DEFAULT_END) -> dict:
-    """Append new month-end rows to the store's monthly table; return the counts."""
+    """Append new month-end rows to the store's monthly table; return the load's counts.
+
+    The counts are input (candidate) rows, rows skipped as already stored, new
+    rows, and stored rows before and after the append.
+    """
     store = Tables(spark, store_root)
-    before = store("monthly_macro_indicators", "record_id").count()
+    stored = store("monthly_macro_indicators", *ing.MACRO_KEY)
     new = new_macro_rows(spark, raw_root, store_root, codes, start, end).checkpoint(eager=True)
     _refuse_bad_rows(new, "monthly_macro_indicators", ing.MACRO_KEY, "record_id")
-    added = new.count()
+    raw = Tables(spark, raw_root)
+    rows = ing.requested_rows(raw("series_observations"), store("indicators"), codes, start, end)
+    cand = ing.series_candidates(rows, store("source_agencies"), store("indicators"))
+    report = ing.load_counts(cand, stored, ing.MACRO_KEY).first().asDict()
     append_rows(new, table_path(store_root, "monthly_macro_indicators"))
-    after = store("monthly_macro_indicators", "record_id").count()
-    return {"new_rows": added, "stored_before": before, "stored_after": after}
+    report["stored_after"] = store("monthly_macro_indicators", "record_id").count()
+    return report
 
 
 # ---------------------------------------------------------------- news
@@ -140,15 +147,15 @@ def news_load_report(spark: SparkSession, root: str) -> DataFrame:
 
 def run_news_load(spark: SparkSession, cache_root: str, store_root: str,
                   source_name: str = "kaggle") -> dict:
-    """Append new scored articles to the store's news table; return the counts."""
-    store = Tables(spark, store_root)
-    before = store("daily_news", "article_id").count()
+    """Append new scored articles to the store's news table; return the load's counts."""
+    store, cache_t = Tables(spark, store_root), Tables(spark, cache_root)
     new = new_news_rows(spark, cache_root, store_root, source_name).checkpoint(eager=True)
     _refuse_bad_rows(new, "daily_news", ["article_id"], "article_id")
-    added = new.count()
+    conformed = ing.conform_news(ing.score_cache(cache_t("model_outputs"), cache_t("raw_news")))
+    report = ing.news_counts(conformed, store("daily_news", "title")).first().asDict()
     append_rows(new, table_path(store_root, "daily_news"))
-    after = store("daily_news", "article_id").count()
-    return {"new_rows": added, "stored_before": before, "stored_after": after}
+    report["stored_after"] = store("daily_news", "article_id").count()
+    return report
 
 
 # ---------------------------------------------------------------- reference SQL

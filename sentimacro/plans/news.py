@@ -28,6 +28,12 @@ def raw_news_rejects(spark: SparkSession, root: str) -> DataFrame:
     return sc.rejected_rows(Tables(spark, root)("raw_news"))
 
 
+def write_quarantine(spark: SparkSession, root: str, path: str) -> str:
+    """Write the whole raw rows left out of scoring, with their reasons, as Parquet."""
+    sc.quarantined_rows(Tables(spark, root)("raw_news")).write.mode("errorifexists").parquet(path)
+    return path
+
+
 def score_news_sentiment(spark: SparkSession, root: str,
                          factory: Callable = sc.char_count_scorer) -> DataFrame:
     """Class probabilities, net score and top label for every prepared article."""

@@ -101,3 +101,21 @@ def test_approximate_statistics(spark, root):
     assert len(top) == 10 and top[0].est_count >= top[-1].est_count
     q = news.approx_sentiment_quantiles(spark, root).collect()
     assert all(r.q25 <= r.q50 <= r.q75 for r in q)
+
+
+def test_strict_mode_fails_on_unreadable_dates(spark):
+    import pytest
+    raw = spark.createDataFrame(
+        [("g", 3, None, "T4", None, "31/02/2020", "body")],
+        "source_file string, row_no long, article_id long, title string, tag string, "
+        "time_text string, content string")
+    with pytest.raises(Exception, match="unreadable date"):
+        sc.prepare_articles(raw, strict=True).collect()
+
+
+def test_quarantine_keeps_whole_rows(spark, root):
+    out = tempfile.mkdtemp(prefix="quarantine-") + "/rows"
+    news.write_quarantine(spark, root, out)
+    rows = spark.read.parquet(out)
+    assert "content" in rows.columns and "reason" in rows.columns
+    assert rows.count() == news.raw_news_rejects(spark, root).count()

@@ -113,3 +113,24 @@ def test_score_cache_one_row_per_article(spark, root):
     cache = ingest.assemble_score_cache(spark, root)
     n = cache.count()
     assert n == cache.select("article_id").distinct().count() and n > 0
+
+
+def test_load_reports_match_the_write(spark, root):
+    store = _store_copy(spark, root, ["monthly_macro_indicators", "source_agencies", "indicators"])
+    want = ingest.macro_load_report(spark, root).first().asDict()
+    assert ingest.run_macro_load(spark, root, store) == want
+    news_store = _store_copy(spark, root, ["daily_news", "source_regions"])
+    want = ingest.news_load_report(spark, root).first().asDict()
+    assert ingest.run_news_load(spark, root, news_store) == want
+
+
+def test_removal_snapshots(spark, root):
+    from sentimacro.plans import access
+    out = tempfile.mkdtemp(prefix="snap-")
+    paths = access.write_removal_snapshots(spark, root, out, [1, 2])
+    users = spark.read.parquet(paths["users"])
+    grants = spark.read.parquet(paths["user_access"])
+    assert users.where("user_id in (1, 2)").count() == 0
+    assert grants.where("user_id in (1, 2)").count() == 0
+    total = spark.read.parquet(table_path(root, "users")).where("user_id not in (1, 2)").count()
+    assert users.count() == total
