@@ -47,6 +47,18 @@ def pending_scoring_work(spark: SparkSession, root: str, model_id: str = DEFAULT
     return sc.pending_work(prepared, Tables(spark, root)("model_outputs"), model_id)
 
 
+def scoring_progress(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL
+                     ) -> DataFrame:
+    """Total, done and remaining prepared articles for one model, in one row."""
+    prepared = prepare_news_for_scoring(spark, root).select("article_id")
+    return sc.scoring_progress(prepared, Tables(spark, root)("model_outputs"), model_id)
+
+
+def news_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Whole landed rows that scoring preparation leaves out, each with its reason."""
+    return sc.quarantined_rows(Tables(spark, root)("raw_news"))
+
+
 def _next_batch(outputs: DataFrame) -> int:
     top = outputs.agg(F.max("batch_no")).first()[0]
     return 0 if top is None else int(top) + 1
@@ -260,3 +272,18 @@ FROM ids i
 WHERE NOT EXISTS (SELECT 1 FROM mine m WHERE m.article_id = i.article_id
                   AND m.probs IS NOT NULL)
 """
+
+SCORING_PROGRESS_SQL = f"""
+WITH ids AS (SELECT DISTINCT article_id FROM ({PREPARE_NEWS_FOR_SCORING_SQL})),
+done AS (SELECT DISTINCT article_id FROM model_outputs
+         WHERE model_id = 'sentclf-base-v1' AND probs IS NOT NULL)
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE article_id IN (SELECT article_id FROM done)) AS done,
+       count(*) FILTER (WHERE article_id NOT IN (SELECT article_id FROM done)) AS remaining
+FROM ids
+"""
+
+NEWS_QUARANTINE_SQL = f"""
+SELECT r.*, q.reason FROM raw_news r
+JOIN ({RAW_NEWS_REJECTS_SQL}) q ON q.source_file = r.source_file AND q.row_no = r.row_no
+"""
