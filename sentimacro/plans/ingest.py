@@ -158,7 +158,7 @@ def run_news_load(spark: SparkSession, cache_root: str, store_root: str,
     return report
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 CANDIDATES_SQL = """
 WITH usable AS (

@@ -290,7 +290,7 @@ def indicator_chart_series(spark: SparkSession, root: str, field: str = "cpi_val
             .select("month_date", "region_id", "region_name", F.col(field).alias("value")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # DuckDB statements over the stored tables registered as views under their
 # names.  They restate what the queries above return, in another form, and
 # the tests compare both.

@@ -164,7 +164,7 @@ def news_display_rows(spark: SparkSession, root: str) -> DataFrame:
                        score_text("sentiment_label", "sentiment_score").alias("sentiment_text"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 MONTHLY_SENTIMENT_VOLUME_SQL = """
 SELECT CAST(date_trunc('month', news_date) AS DATE) AS month_date,

@@ -123,7 +123,7 @@ def ignored_revisions(spark: SparkSession, root: str, codes=None, start=DEFAULT_
                                         "incoming_value")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 DOMAIN_VIOLATION_REPORT_SQL = """
 SELECT region_id, region_code, region_type FROM source_regions

@@ -107,7 +107,7 @@ def article_content(spark: SparkSession, root: str, default_file: str = DEFAULT_
         t("raw_news"), default_file, lake_root)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 SENTIMENT_TREND_SQL = """
 SELECT CAST(date_trunc('month', n.news_date) AS DATE) AS month_date, n.region_id, r.region_name,

@@ -1,4 +1,4 @@
-"""Reusable DuckDB text fragments for the reference SQL of the plans.
+"""Reusable DuckDB text fragments for the SQL that restates the plans' results.
 
 They restate the column rules in DuckDB's dialect: RE2 regular expressions,
 where ``\\s`` is ASCII only, so the white-space class is spelled out.
