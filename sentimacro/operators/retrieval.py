@@ -46,6 +46,21 @@ def news_slice(news: DataFrame, selected: DataFrame, start, end) -> DataFrame:
             .join(s, "region_id", "left_semi").select(*NEWS_COLUMNS))
 
 
+def top_n(df: DataFrame, order: list, n: int = 5, tail: bool = False) -> DataFrame:
+    """The first n rows in ``order``, or the last n (still listed in ``order``) with ``tail``.
+
+    ``tail`` reverses column names given as text; pass Column orderings only
+    without it.
+
+    Planned as a top-k per partition and a merge of the k-row heads, with no
+    global sort.
+    """
+    if not tail:
+        return df.orderBy(*order).limit(n)
+    flipped = [F.col(c).desc() if isinstance(c, str) else c for c in order]
+    return df.orderBy(*flipped).limit(n).orderBy(*order)
+
+
 def page_of(slice_: DataFrame, order: list, page: int = 1, size: int = 20) -> DataFrame:
     """One page of an ordered slice with its position, total rows and total pages."""
     if page < 1 or size < 1:

@@ -76,6 +76,20 @@ def to_long(wide: DataFrame, ids: list[str], codes: list[str], code: str = "seri
     return long
 
 
+def wide_to_observations(wide: DataFrame, agency_code: str, fetched_at, codes: list[str],
+                         date: str = "Date") -> DataFrame:
+    """Observations in the raw feed's long form from a date-indexed wide frame.
+
+    Nulls are kept, so that a load still checks every requested code even when
+    all of its values are missing; the load drops them after that check.
+    """
+    long = to_long(wide, [date], codes, "series_code", "value", keep_nulls=True)
+    return long.select("series_code", F.lit(agency_code).alias("agency_code"),
+                       F.col(date).cast("date").alias("obs_date"),
+                       F.col("value").cast("double").alias("value"),
+                       F.lit(fetched_at).cast("timestamp").alias("fetched_at"))
+
+
 def to_wide(long: DataFrame, keys: list[str], code: str, columns: dict[str, dict[str, str]]
             ) -> DataFrame:
     """Pivot by conditional ``max``: ``columns`` maps output name to (code, source column).

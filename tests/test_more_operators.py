@@ -76,3 +76,19 @@ def test_scoring_progress(spark):
         "article_id long, model_id string, probs array<struct<label:string,score:double>>")
     row = sc.scoring_progress(ids, outputs, "m").first()
     assert (row.total, row.done, row.remaining) == (3, 1, 2)
+
+
+def test_wide_frame_to_observations_keeps_nulls(spark):
+    from sentimacro.operators.timeseries import wide_to_observations
+    wide = spark.createDataFrame([(D, 1.0, None), (dt.date(2024, 2, 1), None, None)],
+                                 "Date date, CPIAUCSL double, UNRATE double")
+    obs = wide_to_observations(wide, "USMACRO", NOW, ["CPIAUCSL", "UNRATE"]).collect()
+    assert len(obs) == 4
+    assert {r.series_code for r in obs if r.value is None} == {"CPIAUCSL", "UNRATE"}
+
+
+def test_head_and_tail_previews(spark):
+    from sentimacro.operators.retrieval import top_n
+    df = spark.createDataFrame([(i, f"r{i}") for i in range(10)], "k long, v string")
+    assert [r.k for r in top_n(df, ["k"], 3).collect()] == [0, 1, 2]
+    assert [r.k for r in top_n(df, ["k"], 3, tail=True).collect()] == [7, 8, 9]

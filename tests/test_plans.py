@@ -42,6 +42,27 @@ def test_plan_has_no_product_joins_or_python(spark, small_root, plan):
     assert not any(node in text for node in PYTHON_NODES)
 
 
+def _unpartitioned_windows(text: str) -> list[str]:
+    """Window specs in a plan string that have ordering but no partition key."""
+    found = []
+    start = 0
+    while True:
+        i = text.find("windowspecdefinition(", start)
+        if i < 0:
+            return found
+        body = text[i + len("windowspecdefinition("):].split(")", 1)[0]
+        first = body.split(",", 1)[0]
+        if " ASC" in first or " DESC" in first:
+            found.append(body)
+        start = i + 1
+
+
+@pytest.mark.parametrize("plan", PLANS, ids=lambda f: f.__name__)
+def test_windows_over_data_have_a_partition_key(spark, small_root, plan):
+    for spec in _unpartitioned_windows(_plan(plan(spark, small_root))):
+        assert spec.startswith("_id_part"), spec
+
+
 @pytest.mark.parametrize("plan", SCORING, ids=lambda f: f.__name__)
 def test_scoring_runs_python_in_arrow_batches(spark, small_root, plan):
     text = _plan(plan(spark, small_root))
