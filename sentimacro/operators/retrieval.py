@@ -116,10 +116,10 @@ def article_content(news: DataFrame, raw: DataFrame, default_file: str,
 
     landed = raw.select("source_file", "row_no", match_title("title").alias("_key"),
                         parse_day_first("time_text").alias("_date"))
-    by_date = (landed.where(F.col("_date").isNotNull())
-               .groupBy("source_file", "_key", F.col("_date").alias("news_date"))
-               .agg(F.min("row_no").alias("_dated_row")))
-    by_title = landed.groupBy("source_file", "_key").agg(F.min("row_no").alias("_any_row"))
+    per_date = (landed.groupBy("source_file", "_key", F.col("_date").alias("news_date"))
+                .agg(F.min("row_no").alias("_dated_row")))
+    by_date = per_date.where(F.col("news_date").isNotNull())
+    by_title = per_date.groupBy("source_file", "_key").agg(F.min("_dated_row").alias("_any_row"))
 
     matched = (candidates.join(by_title, ["source_file", "_key"])
                .join(by_date, ["source_file", "_key", "news_date"], "left")
