@@ -77,3 +77,37 @@ def test_publish_catalog(spark, root):
     assert spark.table("core.daily_news").count() == spark.read.parquet(
         table_path(root, "daily_news")).count()
     assert spark.table("analytics_monthly_region_wide").count() > 0
+
+
+def test_month_last_stream_resumes_with_late_files(spark, root):
+    folder = tempfile.mkdtemp(prefix="stream-obs-")
+    write_part = _split_table(root, "series_observations", 4, folder, write=[0, 2])
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    jobs.maintain_month_last(spark, folder, f"{work}/results", f"{work}/progress")
+    write_part(1)
+    write_part(3)
+    got = jobs.maintain_month_last(spark, folder, f"{work}/results", f"{work}/progress")
+    obs = spark.read.parquet(table_path(root, "series_observations"))
+    want = ts.month_last_values(obs, ["agency_code", "series_code"])
+    assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+
+
+def test_news_stream_rerun_appends_nothing(spark, root):
+    from pyspark.sql import functions as F
+    store = tempfile.mkdtemp(prefix="stream-store-")
+    spark.read.parquet(table_path(root, "daily_news")).write.parquet(table_path(store, "daily_news"))
+    before = spark.read.parquet(table_path(store, "daily_news")).count()
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    write_part = _split_table(root, "model_outputs", 3, src, write=[0])
+    spark.read.parquet(table_path(root, "raw_news")).write.parquet(table_path(src, "raw_news"))
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    jobs.maintain_news_load(spark, src, store, f"{work}/progress")
+    write_part(1)
+    write_part(2)
+    jobs.maintain_news_load(spark, src, store, f"{work}/progress")
+    after = spark.read.parquet(table_path(store, "daily_news"))
+    added = after.count() - before
+    jobs.maintain_news_load(spark, src, store, f"{work}/progress")
+    assert spark.read.parquet(table_path(store, "daily_news")).count() - before == added
+    assert added > 0
+    assert after.agg(F.countDistinct("article_id")).first()[0] == after.count()
