@@ -9,6 +9,7 @@ as many rows as partitions) plus its position in its own partition.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +29,15 @@ def assign_ids(df: DataFrame, order: list[str], id_col: str, start_after=0,
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    placed = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-              .checkpoint(eager=True))
+    # The range boundaries are sampled from the input before the shuffle reads
+    # it, so the input is kept while the checkpoint is written instead of
+    # being computed twice; it is a cache only, recomputed if an executor is lost.
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        placed = (staged.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                  .checkpoint(eager=True))
+    finally:
+        staged.unpersist()
     tagged = (placed.withColumn(_PID, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()
                           - F.shiftleft(F.col(_PID).cast("long"), 33)))
