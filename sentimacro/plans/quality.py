@@ -1,4 +1,4 @@
-"""Data-quality reports over the reference, access, series and news tables."""
+"""Data-quality reports over the dimension, access, series and news tables."""
 
 from __future__ import annotations
 

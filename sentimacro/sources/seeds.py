@@ -1,4 +1,4 @@
-"""Seeded reference rows and the stored schema's column defaults.
+"""Seeded catalog rows and the stored schema's column defaults.
 
 Small literal tables (the role catalog, a handful of regions or indicators a
 deployment starts with) are created from rows; the defaults the stored

@@ -105,6 +105,7 @@ def test_remove_users_cascade(spark, root):
 
 
 def test_login_ignores_case_and_trailing_spaces(spark):
+    # Made-up accounts for the test; "h" and "s" stand in for a hash and salt.
     users = spark.createDataFrame(
         [(1, "Alice", "h", "s", "a@example.test", True, D), (2, "bob", "h", "s", "b@example.test",
                                                              False, D)],
