@@ -66,24 +66,29 @@ def series_candidates(rows: DataFrame, agencies: DataFrame, indicators: DataFram
 
 
 def new_observations(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Candidates whose (month, agency, indicator) is not stored yet."""
-    return candidates.join(stored.select(*MACRO_KEY), MACRO_KEY, "left_anti")
+    """Candidates whose (month, agency, indicator) is not stored yet.
+
+    Stored keys are reduced to distinct ones first, so a key stored many
+    times is collapsed before the shuffle.
+    """
+    return candidates.join(stored.select(*MACRO_KEY).distinct(), MACRO_KEY, "left_anti")
 
 
 def new_assets(incoming: DataFrame, stored: DataFrame, order: str = "asset_id") -> DataFrame:
     """Insert-if-absent on (asset_name, as_of_date), as if rows were inserted in ``order``.
 
     Rows whose pair is stored drop; among incoming rows sharing a pair only the
-    first in ``order`` is kept.  A grouped ``min_by`` picks it, so a pair held
-    by many rows is reduced map-side.
+    first in ``order`` is kept.  A grouped ``min_by`` picks it before the
+    anti-join, and stored pairs are made distinct, so a pair held by many rows
+    on either side is reduced map-side; both sides shuffle once, on the pair.
     """
     keys = ["asset_name", "as_of_date"]
-    fresh = incoming.join(stored.select(*keys), keys, "left_anti")
     others = [c for c in incoming.columns if c not in keys]
     first = F.min_by(F.struct(*others), F.col(order)).alias("_row")
-    return (fresh.groupBy(*keys).agg(first)
-            .select(*[F.col(f"_row.{c}").alias(c) if c not in keys else F.col(c)
-                      for c in incoming.columns]))
+    firsts = incoming.groupBy(*keys).agg(first)
+    fresh = firsts.join(stored.select(*keys).distinct(), keys, "left_anti")
+    return fresh.select(*[F.col(f"_row.{c}").alias(c) if c not in keys else F.col(c)
+                          for c in incoming.columns])
 
 
 def drop_incomplete(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
