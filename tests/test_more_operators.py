@@ -52,6 +52,26 @@ def test_new_assets_insert_if_absent(spark):
     assert got == [(8, "a"), (10, None)]
 
 
+def test_new_assets_with_repeated_pairs_matches_brute_force(spark):
+    schema = "asset_id long, asset_name string, as_of_date date, notes string"
+    d2 = dt.date(2024, 2, 1)
+    stored_rows = [(1, "bond", D, None)] * 50 + [(2, None, D, "x"), (3, "gold", d2, None)]
+    hot = [(100 + i, "fund", D, f"n{i}") for i in range(300)]
+    incoming_rows = hot + [(5, "bond", D, "dup"), (6, None, D, "null name"),
+                           (4, "gold", D, "other date"), (7, "gold", d2, "stored")]
+    got = sorted(tuple(r) for r in new_assets(spark.createDataFrame(incoming_rows, schema),
+                                              spark.createDataFrame(stored_rows, schema)).collect())
+    stored_pairs = {(n, d) for _, n, d, _ in stored_rows if n is not None}
+    first = {}
+    for row in sorted(incoming_rows):
+        pair = (row[1], row[2])
+        if row[1] is not None and pair not in stored_pairs and pair not in first:
+            first[pair] = row
+    # Null names never equal a stored name, so each null-name pair is kept once.
+    expected = sorted(list(first.values()) + [(6, None, D, "null name")])
+    assert got == expected
+
+
 def test_in_regions_and_drop_incomplete(spark):
     df = spark.createDataFrame([(1, 1.0), (2, float("nan")), (None, 3.0)], "region_id long, x double")
     assert in_regions(df, []).count() == 3
