@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentimacro.functions.values import null_if_empty_list
-from sentimacro.operators.pairs import all_pairs, default_buckets
+from sentimacro.operators.pairs import all_pairs, default_buckets, keyed_pairs
 from sentimacro.sources.tables import ROLES
 
 ADMIN, GENERAL, COMPANY = 1, 2, 3
@@ -153,8 +153,8 @@ def accessible_assets(users: DataFrame, grants: DataFrame, assets: DataFrame,
     a = assets.select("asset_id", "asset_name", "asset_class", "region_id", "company_id",
                       "market_value", "currency_code", "as_of_date", "notes")
     seen_all = all_pairs(a, "asset_id", global_admins, default_buckets(a))
-    seen_region = a.join(region_grants, "region_id")
-    seen_company = a.join(company_grants, "company_id")
+    seen_region = keyed_pairs(a, "asset_id", region_grants, "region_id", small_key_domain=True)
+    seen_company = keyed_pairs(a, "asset_id", company_grants, "company_id")
     cols = ["user_id"] + a.columns
     visible = (seen_all.select(*cols).unionByName(seen_region.select(*cols))
                .unionByName(seen_company.select(*cols)))

@@ -1,4 +1,4 @@
-"""Seeded tables, natural-key linking, insert-if-absent, filters, grants and progress."""
+"""Seeded tables, natural-key linking, insert-if-absent, pairings, filters, grants, progress."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from sentimacro.operators import access as acc
 from sentimacro.operators import scoring as sc
 from sentimacro.operators.dims import link_by_name
 from sentimacro.operators.ingest import drop_incomplete, new_assets
+from sentimacro.operators.pairs import all_pairs, keyed_pairs
 from sentimacro.operators.retrieval import in_regions
 from sentimacro.sources import seeds
 
@@ -112,3 +113,27 @@ def test_head_and_tail_previews(spark):
     df = spark.createDataFrame([(i, f"r{i}") for i in range(10)], "k long, v string")
     assert [r.k for r in top_n(df, ["k"], 3).collect()] == [0, 1, 2]
     assert [r.k for r in top_n(df, ["k"], 3, tail=True).collect()] == [7, 8, 9]
+
+
+def test_all_pairs_meets_every_pair_once(spark):
+    items = spark.createDataFrame([(i,) for i in range(37)], "item long")
+    users = spark.createDataFrame([(u,) for u in range(5)], "user long")
+    got = sorted(tuple(r) for r in all_pairs(items, "item", users, 7).collect())
+    assert got == sorted((i, u) for i in range(37) for u in range(5))
+
+
+def test_keyed_pairs_equals_a_plain_join_with_a_hot_key(spark):
+    # Key 1 holds most rows on both sides; key 3 is on one side only; nulls never match.
+    left_rows = ([(i, 1) for i in range(400)] + [(400 + i, 2) for i in range(3)]
+                 + [(500, 3), (501, None)])
+    right_rows = [(u, 1) for u in range(60)] + [(100, 2), (100, 2), (101, None), (102, 4)]
+    left = spark.createDataFrame(left_rows, "asset_id long, k long")
+    right = spark.createDataFrame(right_rows, "user_id long, k long")
+    expected = sorted((a, k, u) for a, k in left_rows for u, k2 in right_rows
+                      if k is not None and k == k2)
+    for domain in (False, True):
+        pairs = keyed_pairs(left, "asset_id", right, "k", pairs_per_bucket=1000,
+                            small_key_domain=domain)
+        got = sorted((r.asset_id, r.k, r.user_id) for r in pairs.collect())
+        assert got == expected
+        assert sorted(pairs.columns) == ["asset_id", "k", "user_id"]
