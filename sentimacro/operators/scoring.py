@@ -134,12 +134,22 @@ def char_count_scorer() -> Scorer:
     return score
 
 
+def _chunks(pdf: pd.DataFrame, batch_size: int) -> Iterator[pd.DataFrame]:
+    """Runs of at most ``batch_size`` rows; with ``batch_no``, no run mixes two batches."""
+    if "batch_no" not in pdf.columns:
+        for start in range(0, len(pdf), batch_size):
+            yield pdf.iloc[start:start + batch_size]
+        return
+    for _, group in pdf.groupby("batch_no", sort=False, dropna=False):
+        for start in range(0, len(group), batch_size):
+            yield group.iloc[start:start + batch_size]
+
+
 def _scoring_udf(factory: Callable[[], Scorer], batch_size: int, keep: tuple[str, ...]):
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = factory()
         for pdf in batches:
-            for start in range(0, len(pdf), batch_size):
-                part = pdf.iloc[start:start + batch_size]
+            for part in _chunks(pdf, batch_size):
                 try:
                     probs = model(part["text"].tolist())
                     probs = [[{"label": lab, "score": float(s)} for lab, s in p] for p in probs]

@@ -119,3 +119,22 @@ def test_quarantine_keeps_whole_rows(spark, root):
     rows = spark.read.parquet(out)
     assert "content" in rows.columns and "reason" in rows.columns
     assert rows.count() == news.raw_news_rejects(spark, root).count()
+
+
+def test_a_failed_model_call_marks_exactly_its_batch(spark):
+    def failing_scorer():
+        def score(texts):
+            if "boom" in texts:
+                raise RuntimeError("model failed")
+            return [[("neutral", 1.0)] for _ in texts]
+        return score
+
+    # Batches start 50 ids off the 128-row grid, so plain 128-row chunks would mix two batches.
+    rows = [(i, (i + 50) // 128, "boom" if i == 130 else f"text {i}") for i in range(400)]
+    work = spark.createDataFrame(rows, "article_id long, batch_no long, text string") \
+        .repartition(1).sortWithinPartitions("article_id")
+    got = sc.score_articles(work, failing_scorer, keep=("batch_no",)).collect()
+    failed = sorted(r.article_id for r in got if r.probs is None)
+    assert failed == [i for i in range(400) if (i + 50) // 128 == 1]
+    assert len(got) == 400
+    assert all(r.error.startswith("RuntimeError") for r in got if r.probs is None)
