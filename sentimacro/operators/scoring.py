@@ -46,6 +46,20 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", reject_reason(raw)).where(F.col("reason").isNotNull())
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Rows spread over the session's cores when the input has fewer partitions.
+
+    Per-row text work runs one task per input split, so a table stored as a
+    single large row group would leave all but one core idle.  An input that
+    already has a partition per core is returned unchanged, so large tables
+    are never shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def prepare_articles(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Dated, numbered articles with the model input text.
 
@@ -57,8 +71,10 @@ def prepare_articles(raw: DataFrame, strict: bool = False) -> DataFrame:
     missing = [c for c in ("title", "time_text", "content") if c not in raw.columns]
     if missing:
         raise ValueError(f"raw news lacks columns: {', '.join(missing)}")
-    present = raw.where(~is_missing(F.col("title")) & ~is_missing(F.col("content"))
-                        & ~is_missing(F.col("time_text")))
+    used = raw.select("article_id", "source_file", "row_no", "title", "time_text", "content")
+    present = spread_for_cpu(used).where(
+        ~is_missing(F.col("title")) & ~is_missing(F.col("content"))
+        & ~is_missing(F.col("time_text")))
     parse = parse_day_first_strict if strict else parse_day_first
     dated = (present.withColumn("news_date", parse(F.col("time_text")))
              .where(F.col("news_date").isNotNull())

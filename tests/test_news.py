@@ -138,3 +138,13 @@ def test_a_failed_model_call_marks_exactly_its_batch(spark):
     assert failed == [i for i in range(400) if (i + 50) // 128 == 1]
     assert len(got) == 400
     assert all(r.error.startswith("RuntimeError") for r in got if r.probs is None)
+
+
+def test_spread_for_cpu_only_spreads_narrow_inputs(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread = sc.spread_for_cpu(narrow)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+    wide = spark.range(0, 1000, numPartitions=cores)
+    assert sc.spread_for_cpu(wide) is wide
