@@ -52,8 +52,10 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     Per-row text work runs one task per input split, so a table stored as a
     single large row group would leave all but one core idle.  An input that
     already has a partition per core is returned unchanged, so large tables
-    are never shuffled for this.
+    are never shuffled for this; so is a streaming input.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
