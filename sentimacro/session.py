@@ -8,11 +8,9 @@ zone to UTC and leave ANSI mode on.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -42,26 +40,35 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staged rows and stream progress.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  Only a local-mode session without that setting gets a fresh
-    folder of its own; on a cluster the setting must name shared storage.
+    directory).  A session without either uses a folder under its warehouse,
+    which every executor can reach too.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or spark.sparkContext.getCheckpointDir())
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-    folder = tempfile.mkdtemp(prefix="sentimacro-ckpt-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/sentimacro-work"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder name under the checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new, unique folder name under the checkpoint root for one run.
+
+    Nothing is created here: Spark's writers make the folder in whatever
+    store the path names.
+    """
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to the shared folder once and read them back.
+
+    Later steps start from the written files, so a lost executor costs no
+    recomputation of what came before.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
