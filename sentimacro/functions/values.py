@@ -57,10 +57,14 @@ def text_or_dash(s) -> Column:
 def score_text(label, score) -> Column:
     """'label (0.125)' with three decimals, half to even; the label alone without a score.
 
-    The score is rounded with ``bround`` on its shortest decimal form, which
-    equals its exact binary value for scores on a 1/256 grid.
+    The exact binary value is rounded.  The score is split into two parts whose
+    products with 1000 are exact, and the sign of what they leave over a half decides.
     """
     lab = text_or_dash(label)
     sc = nan_to_null(score)
-    shown = F.format_string("%.3f", F.bround(sc, 3))
+    high = F.rint(sc * float(1 << 26)) / float(1 << 26)
+    thousandths = F.floor(high * 1000).cast("double")
+    over = (high * 1000 - thousandths - 0.5) + (sc - high) * 1000
+    up = (over > 0) | ((over == 0) & (thousandths % 2 != 0))
+    shown = F.format_string("%.3f", (thousandths + F.when(up, 1.0).otherwise(0.0)) / 1000)
     return F.when(sc.isNull(), lab).otherwise(F.concat(lab, F.lit(" ("), shown, F.lit(")")))

@@ -51,6 +51,14 @@ def grants_for(grants: DataFrame, users: DataFrame, usernames=None, user_ids=Non
     return grants.join(chosen.select("user_id"), "user_id", "left_semi")
 
 
+def session_grants(grants: DataFrame, users: DataFrame, companies: DataFrame, regions: DataFrame,
+                   usernames=None) -> DataFrame:
+    """The grants of chosen active users with role, company and region names."""
+    named = user_permissions(grants_for(grants, users, usernames), users, companies, regions)
+    return named.select("access_id", "user_id", "username", "email", "role_name", "company_id",
+                        "company_name", "region_id", "region_name")
+
+
 def user_permissions(grants: DataFrame, users: DataFrame, companies: DataFrame,
                      regions: DataFrame) -> DataFrame:
     """One row per grant of a known user and role, with role, company and region names."""
@@ -152,17 +160,17 @@ def accessible_assets(users: DataFrame, grants: DataFrame, assets: DataFrame,
 
     a = assets.select("asset_id", "asset_name", "asset_class", "region_id", "company_id",
                       "market_value", "currency_code", "as_of_date", "notes")
+    # Names join each asset once, before it is repeated per user.
+    a = (a.join(F.broadcast(regions.select("region_id", "region_name")), "region_id", "left")
+         .join(companies.select("company_id", "company_name"), "company_id", "left"))
     seen_all = all_pairs(a, "asset_id", global_admins, default_buckets(a))
     seen_region = keyed_pairs(a, "asset_id", region_grants, "region_id", small_key_domain=True)
     seen_company = keyed_pairs(a, "asset_id", company_grants, "company_id")
     cols = ["user_id"] + a.columns
     visible = (seen_all.select(*cols).unionByName(seen_region.select(*cols))
                .unionByName(seen_company.select(*cols)))
-    names_r = F.broadcast(regions.select("region_id", "region_name"))
-    names_c = companies.select("company_id", "company_name")
-    return (visible.join(names_r, "region_id", "left").join(names_c, "company_id", "left")
-            .select("user_id", "asset_id", "asset_name", "asset_class", "region_name",
-                    "company_name", "market_value", "currency_code", "as_of_date", "notes"))
+    return visible.select("user_id", "asset_id", "asset_name", "asset_class", "region_name",
+                          "company_name", "market_value", "currency_code", "as_of_date", "notes")
 
 
 def remove_users(users: DataFrame, grants: DataFrame, removed: DataFrame):

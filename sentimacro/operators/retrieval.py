@@ -41,7 +41,8 @@ def choose_regions(visible: DataFrame, choice: str = "Global") -> DataFrame:
 
 def news_slice(news: DataFrame, selected: DataFrame, start, end) -> DataFrame:
     """News in [start, end] whose region is selected; null-region news never appears."""
-    s = selected.select("region_id").distinct()
+    # At most the fixed region catalog, so the news never moves for it.
+    s = F.broadcast(selected.select("region_id").distinct())
     return (news.where(F.col("news_date").between(F.lit(start), F.lit(end)))
             .join(s, "region_id", "left_semi").select(*NEWS_COLUMNS))
 

@@ -46,20 +46,30 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", reject_reason(raw)).where(F.col("reason").isNotNull())
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Rows spread over the session's cores when the input has fewer partitions.
+def _usable(raw: DataFrame, strict: bool, *columns: str) -> DataFrame:
+    """Rows with title, body and a readable date, as ``news_date`` and the given columns."""
+    missing = [c for c in ("title", "time_text", "content") if c not in raw.columns]
+    if missing:
+        raise ValueError(f"raw news lacks columns: {', '.join(missing)}")
+    present = raw.where(~is_missing(F.col("title")) & ~is_missing(F.col("content"))
+                        & ~is_missing(F.col("time_text")))
+    parse = parse_day_first_strict if strict else parse_day_first
+    return (present.withColumn("news_date", parse(F.col("time_text")))
+            .where(F.col("news_date").isNotNull()).select("news_date", *columns))
+
+
+def _new_numbers(raw: DataFrame, strict: bool) -> DataFrame:
+    """Ids for usable rows that have none; only their places are sorted, not their texts."""
+    top = raw.agg(F.max("article_id")).first()[0] or 0
+    places = _usable(raw, strict, "article_id", "source_file", "row_no").where("article_id is null")
+    return assign_ids(places.drop("article_id"), ["news_date", "source_file", "row_no"],
+                      "article_id", int(top))
 
-    Per-row text work runs one task per input split, so a table stored as a
-    single large row group would leave all but one core idle.  An input that
-    already has a partition per core is returned unchanged, so large tables
-    are never shuffled for this; so is a streaming input.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+
+def article_numbers(raw: DataFrame) -> DataFrame:
+    """The ``article_id`` of every row that ``prepare_articles`` returns, without its text."""
+    known = _usable(raw, False, "article_id").where("article_id is not null").select("article_id")
+    return known.unionByName(_new_numbers(raw, False).select("article_id"))
 
 
 def prepare_articles(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -70,24 +80,15 @@ def prepare_articles(raw: DataFrame, strict: bool = False) -> DataFrame:
     ``strict``.  Rows without an article id get the raw maximum + 1, + 2, ...
     in order of date, file and row number.
     """
-    missing = [c for c in ("title", "time_text", "content") if c not in raw.columns]
-    if missing:
-        raise ValueError(f"raw news lacks columns: {', '.join(missing)}")
-    used = raw.select("article_id", "source_file", "row_no", "title", "time_text", "content")
-    present = spread_for_cpu(used).where(
-        ~is_missing(F.col("title")) & ~is_missing(F.col("content"))
-        & ~is_missing(F.col("time_text")))
-    parse = parse_day_first_strict if strict else parse_day_first
-    dated = (present.withColumn("news_date", parse(F.col("time_text")))
-             .where(F.col("news_date").isNotNull())
-             .withColumn("text", model_input("title", "content")))
     cols = ["article_id", "news_date", "title", "text"]
-    with_id = dated.where(F.col("article_id").isNotNull()).select(*cols)
-    top = raw.agg(F.max("article_id")).first()[0] or 0
-    without = assign_ids(dated.where(F.col("article_id").isNull())
-                         .select("news_date", "source_file", "row_no", "title", "text"),
-                         ["news_date", "source_file", "row_no"], "article_id", int(top))
-    return with_id.unionByName(without.select(*cols))
+    rows = _usable(raw, strict, "article_id", "source_file", "row_no", "title", "content")
+    with_id = rows.where("article_id is not null")
+    # A file row that landed twice has two numbers and one text.
+    texts = (rows.where("article_id is null").select("source_file", "row_no", "title", "content")
+             .dropDuplicates(["source_file", "row_no"]))
+    without = _new_numbers(raw, strict).join(texts, ["source_file", "row_no"])
+    both = with_id.unionByName(without.select(*with_id.columns))
+    return both.withColumn("text", model_input("title", "content")).select(*cols)
 
 
 def successful(outputs: DataFrame, model_id: str | None = None) -> DataFrame:
@@ -152,34 +153,45 @@ def char_count_scorer() -> Scorer:
     return score
 
 
-def _chunks(pdf: pd.DataFrame, batch_size: int) -> Iterator[pd.DataFrame]:
-    """Runs of at most ``batch_size`` rows; with ``batch_no``, no run mixes two batches."""
-    if "batch_no" not in pdf.columns:
-        for start in range(0, len(pdf), batch_size):
-            yield pdf.iloc[start:start + batch_size]
-        return
-    for _, group in pdf.groupby("batch_no", sort=False, dropna=False):
-        for start in range(0, len(group), batch_size):
-            yield group.iloc[start:start + batch_size]
+def _chunks(batches: Iterable[pd.DataFrame], batch_size: int) -> Iterator[pd.DataFrame]:
+    """The rows of each model call: at most ``batch_size``, or all rows of one ``batch_no``.
+
+    Batch numbers must come in order.  A batch that continues in the next
+    Arrow batch is held back until it is complete.
+    """
+    held = None
+    for pdf in batches:
+        if "batch_no" not in pdf.columns:
+            for start in range(0, len(pdf), batch_size):
+                yield pdf.iloc[start:start + batch_size]
+            continue
+        for _, group in pdf.groupby("batch_no", sort=False):
+            if held is not None and held["batch_no"].iloc[0] == group["batch_no"].iloc[0]:
+                held = pd.concat([held, group])
+                continue
+            if held is not None:
+                yield held
+            held = group
+    if held is not None:
+        yield held
 
 
 def _scoring_udf(factory: Callable[[], Scorer], batch_size: int, keep: tuple[str, ...]):
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = factory()
-        for pdf in batches:
-            for part in _chunks(pdf, batch_size):
-                try:
-                    probs = model(part["text"].tolist())
-                    probs = [[{"label": lab, "score": float(s)} for lab, s in p] for p in probs]
-                    errors = [None] * len(part)
-                except Exception as err:
-                    probs = [None] * len(part)
-                    errors = [f"{type(err).__name__}: {err}"] * len(part)
-                out = {"article_id": part["article_id"].to_numpy()}
-                for c in keep:
-                    out[c] = part[c].to_numpy()
-                out["probs"], out["error"] = probs, errors
-                yield pd.DataFrame(out)
+        for part in _chunks(batches, batch_size):
+            try:
+                probs = model(part["text"].tolist())
+                probs = [[{"label": lab, "score": float(s)} for lab, s in p] for p in probs]
+                errors = [None] * len(part)
+            except Exception as err:
+                probs = [None] * len(part)
+                errors = [f"{type(err).__name__}: {err}"] * len(part)
+            out = {"article_id": part["article_id"].to_numpy()}
+            for c in keep:
+                out[c] = part[c].to_numpy()
+            out["probs"], out["error"] = probs, errors
+            yield pd.DataFrame(out)
 
     return run
 
@@ -190,10 +202,14 @@ def score_articles(articles: DataFrame, factory: Callable[[], Scorer] = char_cou
 
     A batch whose model call fails comes back as rows with null ``probs`` and
     the error text, so failures are recorded instead of stopping the run.
+    With ``batch_no`` among ``keep``, each batch is exactly one model call.
     """
     kept = ", ".join(f"{c} {articles.schema[c].dataType.simpleString()}" for c in keep)
     schema = "article_id long, " + (kept + ", " if kept else "") + OUTPUT_SCHEMA.split(", ", 1)[1]
-    scored = articles.select("article_id", *keep, "text").mapInPandas(
+    rows = articles.select("article_id", *keep, "text")
+    if "batch_no" in keep:
+        rows = rows.repartition("batch_no").sortWithinPartitions("batch_no", "article_id")
+    scored = rows.mapInPandas(
         _scoring_udf(factory, batch_size, tuple(keep)), schema)
     return scored.select("article_id", *keep, "probs", "error",
                          F.when(F.col("probs").isNotNull(), net_sentiment("probs"))

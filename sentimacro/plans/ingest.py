@@ -102,17 +102,21 @@ def run_macro_load(spark: SparkSession, raw_root: str, store_root: str, codes=No
 def assemble_score_cache(spark: SparkSession, root: str) -> DataFrame:
     """One score and label per article from its latest successful checkpoint."""
     t = Tables(spark, root)
+    return checked_score_cache(t).select("article_id", "Date", "Title", "Sentiment_Score", "Label")
+
+
+def checked_score_cache(t: Tables) -> DataFrame:
+    """The score cache of stored checkpoints; fails when there are none."""
     outputs = t("model_outputs")
-    if not outputs.take(1):
+    if not outputs.select("article_id").take(1):
         raise ing.LoadError("model_outputs has no checkpoint rows")
-    return ing.score_cache(outputs, t("raw_news")).select(
-        "article_id", "Date", "Title", "Sentiment_Score", "Label")
+    return ing.score_cache(outputs, t("raw_news"))
 
 
 def write_score_cache(spark: SparkSession, root: str, path: str) -> str:
     """Write the score cache as CSV with a header row."""
     t = Tables(spark, root)
-    cache = ing.score_cache(t("model_outputs"), t("raw_news")).select(
+    cache = checked_score_cache(t).select(
         "article_id", "Date", "Title", "Sentiment_Score", "Label")
     return export_csv(cache, path)
 
@@ -126,7 +130,7 @@ def _region_for(store: Tables, code: str = "US", default: int = 1) -> int:
 def new_news_rows(spark: SparkSession, cache_root: str, store_root: str,
                   source_name: str = "kaggle") -> DataFrame:
     cache_t, store = Tables(spark, cache_root), Tables(spark, store_root)
-    cache = ing.score_cache(cache_t("model_outputs"), cache_t("raw_news"))
+    cache = checked_score_cache(cache_t)
     stored = store("daily_news", "article_id", "title")
     new = ing.new_articles(ing.conform_news(cache), stored)
     new = ing.with_new_ids(new, stored, "article_id", ["Date", "source_article_id"], "article_id")
@@ -141,7 +145,7 @@ def load_news(spark: SparkSession, root: str, source_name: str = "kaggle") -> Da
 def news_load_report(spark: SparkSession, root: str) -> DataFrame:
     """Cached, skipped, new and stored row counts of one news load; writes nothing."""
     t = Tables(spark, root)
-    conformed = ing.conform_news(ing.score_cache(t("model_outputs"), t("raw_news")))
+    conformed = ing.conform_news(checked_score_cache(t))
     return ing.news_counts(conformed, t("daily_news", "title"))
 
 
@@ -151,7 +155,7 @@ def run_news_load(spark: SparkSession, cache_root: str, store_root: str,
     store, cache_t = Tables(spark, store_root), Tables(spark, cache_root)
     new = new_news_rows(spark, cache_root, store_root, source_name).checkpoint(eager=True)
     _refuse_bad_rows(new, "daily_news", ["article_id"], "article_id")
-    conformed = ing.conform_news(ing.score_cache(cache_t("model_outputs"), cache_t("raw_news")))
+    conformed = ing.conform_news(checked_score_cache(cache_t))
     report = ing.news_counts(conformed, store("daily_news", "title")).first().asDict()
     append_rows(new, table_path(store_root, "daily_news"))
     report["stored_after"] = store("daily_news", "article_id").count()

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimacro.functions.values import display_date, score_text, sign_class, text_or_dash
+from sentimacro.operators import classifier as clf
 from sentimacro.operators import headlines as hl
 from sentimacro.operators import news as nw
 from sentimacro.operators import scoring as sc
 from sentimacro.plans import sqltext as sq
-from sentimacro.sources.files import append_rows
+from sentimacro.session import work_folder
+from sentimacro.sources.files import append_rows, parse_news_files
 from sentimacro.sources.tables import Tables, table_path
 
 DEFAULT_MODEL = "sentclf-base-v1"
@@ -28,29 +30,54 @@ def raw_news_rejects(spark: SparkSession, root: str) -> DataFrame:
     return sc.rejected_rows(Tables(spark, root)("raw_news"))
 
 
+def landed_news(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of newly landed news files in the form of the raw news table."""
+    return parse_news_files(spark.read.parquet(table_path(root, "news_files")))
+
+
 def write_quarantine(spark: SparkSession, root: str, path: str) -> str:
     """Write the whole raw rows left out of scoring, with their reasons, as Parquet."""
     sc.quarantined_rows(Tables(spark, root)("raw_news")).write.mode("errorifexists").parquet(path)
     return path
 
 
-def score_news_sentiment(spark: SparkSession, root: str,
-                         factory: Callable = sc.char_count_scorer) -> DataFrame:
-    """Class probabilities, net score and top label for every prepared article."""
-    return sc.score_articles(prepare_news_for_scoring(spark, root), factory)
+def headline_scorer(spark: SparkSession, root: str) -> Callable:
+    """A scorer factory trained on all labelled headlines under ``root``."""
+    headlines = spark.read.parquet(table_path(root, "labelled_headlines"))
+    return clf.scorer_factory(clf.train_classifier(clf.labelled_examples(headlines)))
+
+
+def train_sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Every labelled headline with a prediction that did not learn from its fold."""
+    return clf.cross_predictions(spark.read.parquet(table_path(root, "labelled_headlines")))
+
+
+def save_sentiment_classifier(spark: SparkSession, root: str, path: str) -> str:
+    """Train on all labelled headlines and save the model, for ``PipelineModel.load``."""
+    headlines = spark.read.parquet(table_path(root, "labelled_headlines"))
+    clf.train_classifier(clf.labelled_examples(headlines)).save(path)
+    return path
+
+
+def score_news_sentiment(spark: SparkSession, root: str, factory: Callable | None = None) -> DataFrame:
+    """Class probabilities, net score and top label for every prepared article.
+
+    Without a ``factory``, the classifier of labelled headlines scores.
+    """
+    return sc.score_articles(prepare_news_for_scoring(spark, root), factory or headline_scorer(spark, root))
 
 
 def pending_scoring_work(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL
                          ) -> DataFrame:
     """Prepared articles without a successful checkpoint for ``model_id``."""
-    prepared = prepare_news_for_scoring(spark, root).select("article_id")
+    prepared = sc.article_numbers(Tables(spark, root)("raw_news"))
     return sc.pending_work(prepared, Tables(spark, root)("model_outputs"), model_id)
 
 
 def scoring_progress(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL
                      ) -> DataFrame:
     """Total, done and remaining prepared articles for one model, in one row."""
-    prepared = prepare_news_for_scoring(spark, root).select("article_id")
+    prepared = sc.article_numbers(Tables(spark, root)("raw_news"))
     return sc.scoring_progress(prepared, Tables(spark, root)("model_outputs"), model_id)
 
 
@@ -73,35 +100,37 @@ def _staged_pending(spark, raw_root: str, outputs: DataFrame, model_id: str) ->
 
 
 def resume_news_scoring(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL,
-                        factory: Callable = sc.char_count_scorer) -> DataFrame:
+                        factory: Callable | None = None) -> DataFrame:
     """Checkpoint rows a resumed run would add: pending articles scored in batches of 128."""
     outputs = Tables(spark, root)("model_outputs")
     staged = _staged_pending(spark, root, outputs, model_id)
+    factory = factory or headline_scorer(spark, root)
     return sc.checkpoint_rows(sc.score_articles(staged, factory, keep=("batch_no",)), model_id)
 
 
 def run_resumable_scoring(spark: SparkSession, raw_root: str, store_root: str,
-                          model_id: str = DEFAULT_MODEL, factory: Callable = sc.char_count_scorer,
-                          batches_per_commit: int = 64) -> dict:
-    """Score pending articles and append checkpoints, one append per group of batches.
+                          model_id: str = DEFAULT_MODEL, factory: Callable | None = None,
+                          commits: int = 8) -> dict:
+    """Score pending articles and append checkpoints in at most ``commits`` appends.
 
-    Every group is committed before the next starts, so a stopped run keeps
-    what it finished and the next run scores only what is still pending.
+    Batches are dealt to the commits by a hash of their number, so each commit
+    keeps all tasks busy, and their number does not grow with the data.  A stopped run keeps
+    what it committed and the next one scores only what is still pending.
     Failed batches are stored as rows with an error and retried next run.
     """
+    factory = factory or headline_scorer(spark, raw_root)
     path = table_path(store_root, "model_outputs")
     outputs = spark.read.parquet(path)
-    staged = _staged_pending(spark, raw_root, outputs, model_id).checkpoint(eager=True)
-    bounds = staged.agg(F.min("batch_no"), F.max("batch_no")).first()
-    written = 0
-    if bounds[0] is not None:
-        for lo in range(int(bounds[0]), int(bounds[1]) + 1, batches_per_commit):
-            group = staged.where(F.col("batch_no").between(lo, lo + batches_per_commit - 1))
-            rows = sc.checkpoint_rows(sc.score_articles(group, factory, keep=("batch_no",)),
-                                      model_id)
-            append_rows(rows, path)
-            written += 1
-    return {"articles": staged.count(), "groups_written": written}
+    work = _staged_pending(spark, raw_root, outputs, model_id).withColumn(
+        "commit", F.pmod(F.xxhash64("batch_no"), F.lit(commits)).cast("int"))
+    folder = work_folder(spark, "scoring")
+    work.write.partitionBy("commit").parquet(folder)
+    staged = spark.read.schema(work.schema).parquet(folder)
+    counts = {row["commit"]: row["count"] for row in staged.groupBy("commit").count().collect()}
+    for commit in sorted(counts):
+        scored = sc.score_articles(staged.where(F.col("commit") == commit), factory, keep=("batch_no",))
+        append_rows(sc.checkpoint_rows(scored, model_id), path)
+    return {"articles": sum(counts.values()), "groups_written": len(counts)}
 
 
 def checkpoint_sentiment(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,14 @@ and read from Parquet afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import csv
+import io
+import sys
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,32 +36,97 @@ def _csv(spark: SparkSession):
             .option("mode", "PERMISSIVE").option("nullValue", "\u0000"))
 
 
+def _records(text: str) -> tuple[list[str], list[list[str]]]:
+    """Header and records of a CSV text; quoted line breaks stay as they are."""
+    csv.field_size_limit(sys.maxsize)
+    rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row]
+    return (rows[0], rows[1:]) if rows else ([], [])
+
+
+def parse_news_files(news_files: DataFrame) -> DataFrame:
+    """``raw_news`` rows of news files given whole, one (source_file, file_text) row each.
+
+    Fields belong to the names in their own file's header, whatever their order.  ``Tag`` and
+    ``article_id`` may be absent; an absent or empty field is null.  Rows are
+    numbered from 1 per file.  Files without a required column give no rows; see
+    ``refused_news_files``.
+    """
+    names = {"title": "Title", "tag": "Tag", "time_text": "Time", "content": "Content"}
+
+    def parse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, text in zip(batch["source_file"], batch["file_text"]):
+                header, records = _records(text or "")
+                if not records or any(c not in header for c in RAW_NEWS_REQUIRED):
+                    continue
+                place = {c: header.index(c) for c in (*names.values(), "article_id") if c in header}
+
+                def column(name: str) -> list[str | None]:
+                    at = place.get(name, len(header))
+                    return [row[at] or None if at < len(row) else None for row in records]
+
+                yield pd.DataFrame({"source_file": path, "row_no": range(1, len(records) + 1),
+                                    "article_id": column("article_id")}
+                                   | {own: column(name) for own, name in names.items()})
+
+    rows = news_files.select("source_file", "file_text").mapInPandas(
+        parse, "source_file string, row_no long, article_id string, title string, tag string, "
+               "time_text string, content string")
+    return rows.withColumn("article_id", F.expr("try_cast(article_id as bigint)"))
+
+
+def refused_news_files(news_files: DataFrame) -> DataFrame:
+    """Files that lack a required column, with the names of those missing."""
+
+    def check(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            headers = [_records(text or "")[0] for text in batch["file_text"]]
+            missing = [[c for c in RAW_NEWS_REQUIRED if c not in header] for header in headers]
+            yield pd.DataFrame({"source_file": batch["source_file"], "missing": missing})
+
+    return (news_files.select("source_file", "file_text")
+            .mapInPandas(check, "source_file string, missing array<string>").where(F.size("missing") > 0))
+
+
+def read_news_files(spark: SparkSession, path: str) -> DataFrame:
+    """Files under ``path`` as (source_file, file_text) rows."""
+    return (spark.read.text(path, wholetext=True)
+            .select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("file_text")))
+
+
 def read_raw_news(spark: SparkSession, path: str) -> DataFrame:
-    """Landed news CSV files as ``raw_news`` rows.
+    """Landed news CSV files as ``raw_news`` rows; fails if any lacks a required column.
 
-    The header must name Title, Time and Content; article_id and Tag are
-    optional.  Every column is read as text, missing-value tokens are kept as
-    text (``is_missing`` recognizes them later), and each row carries its file
-    path and 1-based row number within the file.
+    Files in one folder may have different headers.
     """
-    header = _csv(spark).load(path).columns
-    absent = [c for c in RAW_NEWS_REQUIRED if c not in header]
-    if absent:
-        raise ValueError(f"news CSV lacks required columns: {', '.join(absent)}")
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    df = (_csv(spark).schema(schema).load(path)
-          .withColumn("source_file", F.col("_metadata.file_path")))
-    w = Window.partitionBy("source_file").orderBy(F.monotonically_increasing_id())
-    aid = F.col("article_id").cast("long") if "article_id" in header else F.lit(None).cast("long")
-    tag = F.col("Tag") if "Tag" in header else F.lit(None).cast("string")
-    return df.select("source_file", F.row_number().over(w).cast("long").alias("row_no"),
-                     aid.alias("article_id"), F.col("Title").alias("title"), tag.alias("tag"),
-                     F.col("Time").alias("time_text"), F.col("Content").alias("content"))
+    news_files = read_news_files(spark, path)
+    refused = refused_news_files(news_files).first()
+    if refused is not None:
+        raise ValueError(f"{refused.source_file} lacks required columns: {', '.join(refused.missing)}")
+    return parse_news_files(news_files)
+
+
+def land_news_files(news_files: DataFrame, out_path: str) -> DataFrame:
+    """Append the rows of files that the ``raw_news`` table at ``out_path`` does not hold yet.
+
+    Returns the refused files with their missing columns.  All rows land in one write, so
+    a rerun lands no file twice.
+    """
+    spark = news_files.sparkSession
+    new = news_files
+    try:
+        landed = spark.read.parquet(out_path).select("source_file").distinct()
+        new = news_files.join(landed, "source_file", "left_anti")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+    append_rows(parse_news_files(new), out_path)
+    return refused_news_files(news_files)
 
 
 def land_raw_news(spark: SparkSession, csv_path: str, out_path: str) -> str:
     """Convert landed CSV files to a Parquet ``raw_news`` table once."""
-    read_raw_news(spark, csv_path).write.mode("append").parquet(out_path)
+    append_rows(read_raw_news(spark, csv_path), out_path)
     return out_path
 
 
@@ -86,7 +158,5 @@ def export_csv(df: DataFrame, path: str) -> str:
 
 
 def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet table folder in one write job; nothing for no rows."""
-    if not df.take(1):
-        return
+    """Append rows to a Parquet table folder in one write job."""
     df.write.mode("append").parquet(path)

@@ -88,7 +88,7 @@ def test_pending_and_resume(spark, root):
     pending = news.pending_scoring_work(spark, root).count()
     would = news.resume_news_scoring(spark, root)
     assert would.select("article_id").distinct().count() == pending
-    report = news.run_resumable_scoring(spark, root, store, batches_per_commit=2)
+    report = news.run_resumable_scoring(spark, root, store, commits=2)
     assert report["articles"] == pending
     again = news.run_resumable_scoring(spark, root, store)
     assert again["articles"] == 0
@@ -140,11 +140,42 @@ def test_a_failed_model_call_marks_exactly_its_batch(spark):
     assert all(r.error.startswith("RuntimeError") for r in got if r.probs is None)
 
 
-def test_spread_for_cpu_only_spreads_narrow_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = sc.spread_for_cpu(narrow)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-    wide = spark.range(0, 1000, numPartitions=cores)
-    assert sc.spread_for_cpu(wide) is wide
+def test_each_batch_is_one_model_call_and_each_article_is_sent_once(spark):
+    def recording_scorer():
+        def score(texts):
+            return [[(f"{len(texts)}:{min(texts)}", 1.0)] for _ in texts]
+        return score
+
+    # Batches cross both the partitions and the Arrow batches of the input.
+    work = spark.range(0, 25_600, numPartitions=7).selectExpr(
+        "id as article_id", "id div 128 as batch_no", "lpad(string(id), 6, '0') as text")
+    got = sc.score_articles(work, recording_scorer, keep=("batch_no",))
+    calls = {r.probs[0].label for r in got.select("probs").collect()}
+    assert calls == {f"128:{first:06d}" for first in range(0, 25_600, 128)}
+    assert got.count() == 25_600
+
+
+def test_numbers_equal_those_of_prepared_articles(spark, root):
+    raw = spark.read.parquet(table_path(root, "raw_news"))
+    numbers, prepared = sc.article_numbers(raw), sc.prepare_articles(raw).select("article_id")
+    assert numbers.exceptAll(prepared).count() == 0 == prepared.exceptAll(numbers).count()
+
+
+def test_classifier_learns_from_other_folds(spark, root):
+    rows = news.train_sentiment_classifier(spark, root).collect()
+    right = [r.label == r.predicted_label for r in rows]
+    assert sum(right) / len(right) >= 0.8
+    assert all(-1 <= r.sentiment_score <= 1 for r in rows)
+    score = news.headline_scorer(spark, root)()
+    headlines = [r.headline for r in spark.read.parquet(table_path(root, "labelled_headlines"))
+                 .where("headline is not null").limit(50).collect()]
+    assert score(headlines) == score([h.upper() for h in headlines])
+
+
+def test_scores_show_their_exact_binary_value(spark):
+    from sentimacro.functions.values import score_text
+
+    scores = [0.1235, 0.0005, 0.0625, 0.1875, -0.1235, -0.0625, 1.0, -1.0, 0.9995, 0.0, 0.12350000000000001]
+    rows = spark.createDataFrame([(s,) for s in scores], "s double")
+    shown = [r[0] for r in rows.select(score_text(F.lit("x"), "s")).collect()]
+    assert shown == [f"x ({s:.3f})" for s in scores]

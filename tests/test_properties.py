@@ -64,7 +64,7 @@ def test_resumed_scoring_equals_one_shot(spark, small_root):
     store = tempfile.mkdtemp(prefix="resume-")
     empty = spark.read.parquet(table_path(small_root, "model_outputs")).limit(0)
     empty.write.parquet(table_path(store, "model_outputs"))
-    news.run_resumable_scoring(spark, small_root, store, batches_per_commit=1)
+    news.run_resumable_scoring(spark, small_root, store, factory=sc.char_count_scorer)
     done = spark.read.parquet(table_path(store, "model_outputs"))
     resumed = sc.checkpoint_scores(done).join(done.select("article_id", "probs"), "article_id")
     got = resumed.select("article_id", "probs", "sentiment_score", "label")

@@ -46,6 +46,41 @@ def test_raw_news_requires_columns(spark):
         files.read_raw_news(spark, os.path.join(folder, "c.csv"))
 
 
+def test_one_folder_holds_files_with_different_headers(spark):
+    folder = tempfile.mkdtemp(prefix="landed-")
+    # Made-up headlines and bodies for the test.
+    _write(folder, "a.csv", 'article_id,Title,Tag,Time,Content\n7,A,t,01/02/2020," x\r\ny"\n')
+    _write(folder, "b.csv", 'Time,Other,Content,Title\r\n02/02/2020,o,"say ""hi""",B\r\n,,"",NA\r\n')
+    got = {(r.title, r.row_no): (r.article_id, r.tag, r.time_text, r.content)
+           for r in files.read_raw_news(spark, folder).collect()}
+    assert got == {("A", 1): (7, "t", "01/02/2020", " x\r\ny"),
+                   ("B", 1): (None, None, "02/02/2020", 'say "hi"'), ("NA", 2): (None, None, None, None)}
+
+
+def test_files_land_once(spark, root):
+    out = tempfile.mkdtemp(prefix="raw-") + "/raw_news"
+    news_files = spark.read.parquet(os.path.join(root, "news_files.parquet"))
+    refused = files.land_news_files(news_files, out).collect()
+    rows = spark.read.parquet(out).count()
+    assert rows and all(r.missing for r in refused)
+    files.land_news_files(news_files, out)
+    assert spark.read.parquet(out).count() == rows
+    assert spark.read.parquet(out).groupBy("source_file", "row_no").count().where("count > 1").count() == 0
+
+
+def test_a_news_load_needs_checkpoints(spark, root):
+    from sentimacro.operators.ingest import LoadError
+    from sentimacro.sources.tables import table_path
+
+    bare = tempfile.mkdtemp(prefix="bare-")
+    for name in ("raw_news", "model_outputs", "daily_news", "source_regions"):
+        rows = spark.read.parquet(table_path(root, name))
+        (rows.limit(0) if name == "model_outputs" else rows).write.parquet(table_path(bare, name))
+    for query in (ingest.assemble_score_cache, ingest.load_news, ingest.news_load_report):
+        with pytest.raises(LoadError):
+            query(spark, bare)
+
+
 def test_score_cache_round_trip(spark, root):
     out = os.path.join(tempfile.mkdtemp(prefix="cache-"), "score_cache")
     ingest.write_score_cache(spark, root, out)
