@@ -201,7 +201,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_i
     packed = staged(rows.mapInArrow(first, _PIECES), "packed")
     left = packed.where(F.col("sequence").isNull())
     tokens = left.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
-    tasks = 1 + int(tokens // (64 * GROUP_WINDOWS * capacity))
+    tasks = 1 + int(tokens // (8 * GROUP_WINDOWS * capacity))
     rest = staged(left.repartition(tasks).mapInArrow(second, _PIECES), "packed-rest")
     pieces = packed.where(F.col("sequence").isNotNull()).unionByName(rest)
     # One row per task: the window runs over tasks, never over documents.
