@@ -6,7 +6,7 @@ many sets hold would bring together texts that share one passage.  They
 are indexed in pairs instead, behind a longer prefix.  Texts that meet in the
 index form clusters, and inside a cluster whole sets are compared, so no link is missed or invented.
 
-Steps: equal sets are merged first.  A fifth of all shingles, chosen by hash, are counted over all
+Steps: equal sets are merged first.  A share of all shingles, chosen by hash, are counted over all
 documents; these come first in the global order, by rising frequency, and the
 others follow by hash.  Shingles are 64-bit hashes.
 """
@@ -24,8 +24,9 @@ from sentimacro.llm.components import connected_components
 from sentimacro.llm.text_arrays import mix, prefix_hashes, slices, span_hashes, text_buffers, word_spans
 from sentimacro.session import staged
 
-#: One of this many shingles is counted over all documents.
-COUNTED = 5
+#: Shingles counted over all documents, as a multiple of the share that similar sets may differ in.
+#: A prefix takes that share, so it can choose the rarer half of the counted ones.
+COUNTED = 2
 #: Tokens in more sets than this are indexed in pairs.
 FREQUENT = 200
 #: Pairs are formed inside this many classes of frequent tokens; each class costs one more
@@ -64,12 +65,13 @@ def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Size, key, counted shingles and first other shingles of every document's set."""
     names = ["doc_id", "n", "key", "tokens", "others"]
     longs = pa.list_(pa.int64())
+    end = np.uint64(min(COUNTED * (100 - percent) / 100, 0.99) * 2.0 ** 64)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, tokens, others = [], [], [], []
             for shingles in shingle_sets(batch.column("text"), words):
-                counted = shingles % np.uint64(COUNTED) == 0
+                counted = shingles < end
                 own = shingles[counted]
                 missing = _allowed(len(shingles), percent) + 1 - max(0, len(own) - CLASSES)
                 sizes.append(len(shingles))
