@@ -33,20 +33,22 @@ def natural_key(c):
     return F.lower(F.rtrim(c))
 
 
-def link_by_name(rows: DataFrame, links: list[tuple]) -> DataFrame:
+def link_by_name(rows: DataFrame, links: list[tuple], exact: tuple = ()) -> DataFrame:
     """Replace natural-key columns by surrogate ids of dimension rows.
 
     Each link is ``(row_column, dim, dim_name_column, dim_id_column, optional)``.
     A row whose name matches no dimension row drops silently, as an
     ``INSERT ... SELECT`` over an inner join would; with ``optional`` a null
-    name gives a null id instead of dropping the row.
+    name gives a null id instead of dropping the row.  Row columns named in
+    ``exact`` compare as they are, the others ignoring case and trailing spaces.
     """
     out = rows
     for row_col, dim, name_col, id_col, optional in links:
         key = f"_key_{row_col}"
-        d = dim.select(natural_key(F.col(name_col)).alias(key), F.col(id_col).alias(id_col))
+        key_of = F.col if row_col in exact else lambda c: natural_key(F.col(c))
+        d = dim.select(key_of(name_col).alias(key), F.col(id_col).alias(id_col))
         d = d.groupBy(key).agg(F.min(id_col).alias(id_col))
-        out = out.withColumn(key, natural_key(F.col(row_col)))
+        out = out.withColumn(key, key_of(row_col))
         if optional:
             out = (out.join(d, key, "left")
                    .where(F.col(row_col).isNull() | F.col(id_col).isNotNull()))

@@ -18,7 +18,7 @@ from sentimacro.operators import quality as q
 from sentimacro.plans import sqltext as sq
 from sentimacro.plans.macro import DEFAULT_END, DEFAULT_START
 from sentimacro.sources.files import append_rows, export_csv
-from sentimacro.sources.tables import Tables, table_path
+from sentimacro.sources.tables import Tables, stored_or_empty, table_path
 
 MACRO_COLUMNS = ["record_id", "month_date", "agency_id", "indicator_id", "indicator_value"]
 NEWS_COLUMNS = ["article_id", "news_date", "title", "source_name", "region_id",
@@ -27,7 +27,7 @@ NEWS_COLUMNS = ["article_id", "news_date", "title", "source_name", "region_id",
 
 # ---------------------------------------------------------------- series
 
-def _checked_candidates(spark, raw: Tables, store: Tables, codes, start, end):
+def checked_candidates(spark, raw: Tables, store: Tables, codes, start, end):
     indicators, agencies = store("indicators"), store("source_agencies")
     missing = ing.unknown_codes(spark, codes, indicators)
     if missing:
@@ -42,8 +42,8 @@ def _checked_candidates(spark, raw: Tables, store: Tables, codes, start, end):
 def new_macro_rows(spark: SparkSession, raw_root: str, store_root: str, codes=None,
                    start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     raw, store = Tables(spark, raw_root), Tables(spark, store_root)
-    cand = _checked_candidates(spark, raw, store, codes, start, end)
-    stored = store("monthly_macro_indicators", *MACRO_COLUMNS)
+    cand = checked_candidates(spark, raw, store, codes, start, end)
+    stored = stored_or_empty(spark, store_root, "monthly_macro_indicators")
     new = ing.new_observations(cand, stored)
     return ing.with_new_ids(new, stored, "record_id", ing.MACRO_KEY, "record_id").select(
         *MACRO_COLUMNS)
@@ -68,7 +68,7 @@ def macro_load_report(spark: SparkSession, root: str, codes=None, start=DEFAULT_
     return ing.load_counts(cand, t("monthly_macro_indicators", *ing.MACRO_KEY), ing.MACRO_KEY)
 
 
-def _refuse_bad_rows(rows: DataFrame, table: str, key: list[str], row_id: str) -> None:
+def refuse_bad_rows(rows: DataFrame, table: str, key: list[str], row_id: str) -> None:
     broken = q.column_violations(rows, table, row_id).limit(20).collect()
     if broken:
         raise ing.LoadError(f"{table}: rows break column rules: {broken}")
@@ -85,9 +85,9 @@ def run_macro_load(spark: SparkSession, raw_root: str, store_root: str, codes=No
     rows, and stored rows before and after the append.
     """
     store = Tables(spark, store_root)
-    stored = store("monthly_macro_indicators", *ing.MACRO_KEY)
+    stored = stored_or_empty(spark, store_root, "monthly_macro_indicators").select(*ing.MACRO_KEY)
     new = new_macro_rows(spark, raw_root, store_root, codes, start, end).checkpoint(eager=True)
-    _refuse_bad_rows(new, "monthly_macro_indicators", ing.MACRO_KEY, "record_id")
+    refuse_bad_rows(new, "monthly_macro_indicators", ing.MACRO_KEY, "record_id")
     raw = Tables(spark, raw_root)
     rows = ing.requested_rows(raw("series_observations"), store("indicators"), codes, start, end)
     cand = ing.series_candidates(rows, store("source_agencies"), store("indicators"))
@@ -121,7 +121,7 @@ def write_score_cache(spark: SparkSession, root: str, path: str) -> str:
     return export_csv(cache, path)
 
 
-def _region_for(store: Tables, code: str = "US", default: int = 1) -> int:
+def region_for(store: Tables, code: str = "US", default: int = 1) -> int:
     row = store("source_regions", "region_id", "region_code").where(
         F.col("region_code") == code).agg(F.min("region_id")).first()
     return default if row is None or row[0] is None else int(row[0])
@@ -131,10 +131,10 @@ def new_news_rows(spark: SparkSession, cache_root: str, store_root: str,
                   source_name: str = "kaggle") -> DataFrame:
     cache_t, store = Tables(spark, cache_root), Tables(spark, store_root)
     cache = checked_score_cache(cache_t)
-    stored = store("daily_news", "article_id", "title")
+    stored = stored_or_empty(spark, store_root, "daily_news")
     new = ing.new_articles(ing.conform_news(cache), stored)
     new = ing.with_new_ids(new, stored, "article_id", ["Date", "source_article_id"], "article_id")
-    return ing.news_rows(new, _region_for(store), source_name).select(*NEWS_COLUMNS)
+    return ing.news_rows(new, region_for(store), source_name).select(*NEWS_COLUMNS)
 
 
 def load_news(spark: SparkSession, root: str, source_name: str = "kaggle") -> DataFrame:
@@ -154,9 +154,10 @@ def run_news_load(spark: SparkSession, cache_root: str, store_root: str,
     """Append new scored articles to the store's news table; return the load's counts."""
     store, cache_t = Tables(spark, store_root), Tables(spark, cache_root)
     new = new_news_rows(spark, cache_root, store_root, source_name).checkpoint(eager=True)
-    _refuse_bad_rows(new, "daily_news", ["article_id"], "article_id")
+    refuse_bad_rows(new, "daily_news", ["article_id"], "article_id")
     conformed = ing.conform_news(checked_score_cache(cache_t))
-    report = ing.news_counts(conformed, store("daily_news", "title")).first().asDict()
+    stored = stored_or_empty(spark, store_root, "daily_news").select("title")
+    report = ing.news_counts(conformed, stored).first().asDict()
     append_rows(new, table_path(store_root, "daily_news"))
     report["stored_after"] = store("daily_news", "article_id").count()
     return report

@@ -69,8 +69,12 @@ def wide_from(labelled: DataFrame, sentiment: DataFrame, regions: DataFrame) ->
 
 def monthly_region_wide(spark: SparkSession, root: str) -> DataFrame:
     """Per month and region: four headline indicators, their changes, and news sentiment."""
-    t = Tables(spark, root)
-    return wide_from(_labelled_changes(t), monthly_sentiment(spark, root), t("source_regions"))
+    return region_wide(Tables(spark, root))
+
+
+def region_wide(t: Tables) -> DataFrame:
+    sentiment = _monthly_sentiment(t("daily_news", "news_date", "region_id", "sentiment_score"))
+    return wide_from(_labelled_changes(t), sentiment, t("source_regions"))
 
 
 def monthly_region_long(spark: SparkSession, root: str) -> DataFrame:

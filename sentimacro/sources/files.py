@@ -157,6 +157,33 @@ def export_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as CSV with a header row to a new folder, and read the files back.
+
+    Every value survives: quotes, line breaks, spaces, and the difference between an empty
+    text and a null.
+    """
+    export_csv(df, path)
+    return (_csv(df.sparkSession).schema(df.schema).option("lineSep", "\n")
+            .option("maxCharsPerColumn", -1).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).load(path))
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """Path of the next export under ``folder``: ``version=1``, ``version=2`` and so on.
+
+    The newest version replaces the others for readers, and nothing is deleted.
+    """
+    try:
+        files = spark.read.format("binaryFile").load(folder)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return f"{folder}/version=1"
+    last = files.agg(F.max("version")).first()[0] if "version" in files.columns else None
+    return f"{folder}/version={int(last or 0) + 1}"
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows to a Parquet table folder in one write job."""
     df.write.mode("append").parquet(path)

@@ -8,6 +8,7 @@ pushdown reach the files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -111,12 +112,28 @@ def read_table(spark: SparkSession, root: str, name: str,
     return df
 
 
+def stored_or_empty(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A known table of a store; one that was never written has no rows."""
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SCHEMAS[name])
+
+
 class Tables:
-    """Lazy access to the tables under one root folder."""
+    """Lazy access to the tables under one root folder.
+
+    ``loaded`` gives DataFrames that stand in for the tables of their names.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, loaded: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.loaded = loaded or {}
 
     def __call__(self, name: str, *columns: str) -> DataFrame:
+        if name in self.loaded:
+            return self.loaded[name].select(*columns or "*")
         return read_table(self.spark, self.root, name, list(columns) or None)

@@ -15,7 +15,7 @@ from sentimacro.session import build_session
 
 TABLE_NAMES = ["source_regions", "source_agencies", "indicators", "series_observations",
                "monthly_macro_indicators", "raw_news", "model_outputs", "daily_news", "users",
-               "companies", "user_access", "assets"]
+               "companies", "user_access", "assets", "asset_arrivals", "grant_requests"]
 
 
 def data_dir(sf: str) -> str:
