@@ -25,13 +25,13 @@ class LoadError(ValueError):
     """A load refused to write because its input breaks a rule."""
 
 
-def requested_rows(obs: DataFrame, indicators: DataFrame, codes, start, end) -> DataFrame:
-    """Raw rows of the requested codes (exact match) with obs_date in [start, end]."""
+def requested_rows(obs: DataFrame, codes, start, end) -> DataFrame:
+    """Raw rows of the requested codes (exact match, or any) with obs_date in [start, end].
+
+    Codes that no indicator has drop later, when month-end values join the indicators.
+    """
     rows = obs
-    if codes is None:
-        known = indicators.select(F.col("indicator_code").alias("series_code"))
-        rows = rows.join(known, "series_code", "left_semi")
-    else:
+    if codes is not None:
         rows = rows.where(F.col("series_code").isin(list(codes)))
     if start is not None:
         rows = rows.where(F.col("obs_date") >= F.lit(start))
@@ -49,9 +49,11 @@ def unknown_codes(spark, codes, indicators: DataFrame) -> list[str]:
     return sorted(r[0] for r in missing.collect())
 
 
-def unknown_agencies(rows: DataFrame, agencies: DataFrame) -> list[str]:
-    """Agency codes of counted rows that match no agency, sorted."""
-    missing = (rows.select("agency_code").distinct()
+def unknown_agencies(rows: DataFrame, agencies: DataFrame, indicators: DataFrame) -> list[str]:
+    """Agency codes that match no agency, among rows of known series codes; sorted."""
+    known = indicators.select(F.col("indicator_code").alias("series_code"))
+    missing = (rows.select("agency_code", "series_code").distinct()
+               .join(known, "series_code", "left_semi").select("agency_code").distinct()
                .join(agencies.select("agency_code"), "agency_code", "left_anti"))
     return sorted(r[0] for r in missing.collect())
 

@@ -14,48 +14,19 @@ from pyspark.sql import functions as F
 from sentimacro.sources.tables import MAX_LENGTHS, NOT_NULL
 
 
-def _as_text(c: str, dtype: str, ignore_case: bool):
-    col = F.col(c)
-    if dtype == "date":
-        text = F.date_format(col, "yyyy-MM-dd")
-    elif ignore_case:
-        text = F.lower(F.rtrim(col))
-    else:
-        text = col.cast("string")
+def _as_text(c: str, dtype: str):
+    text = F.date_format(c, "yyyy-MM-dd") if dtype == "date" else F.col(c).cast("string")
     return F.coalesce(text, F.lit("NULL"))
 
 
 def duplicate_keys(df: DataFrame, table: str, columns: list[str],
                    ignore_case: bool = False) -> DataFrame:
     """Key values held by two or more rows; nulls count as equal to each other."""
-    types = dict(df.dtypes)
-    key_cols = [_as_text(c, types[c], ignore_case).alias(f"_k{i}") for i, c in enumerate(columns)]
-    groups = (df.select(*key_cols).groupBy(*[f"_k{i}" for i in range(len(columns))])
-              .agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1"))
-    return groups.select(F.lit(table).alias("table_name"),
-                         F.lit(",".join(columns)).alias("key_columns"),
-                         F.concat_ws("|", *[f"_k{i}" for i in range(len(columns))]).alias("key_text"),
-                         "row_count")
-
-
-def key_texts(df: DataFrame, table: str, rules: list[tuple[list[str], bool]]) -> DataFrame:
-    """One row per table row and key rule: (table_name, key_columns, key_text).
-
-    All of a table's key rules come from one scan, so a table with several
-    keys is read once.
-    """
-    types = dict(df.dtypes)
-    keys = [F.struct(F.lit(",".join(cols)).alias("key_columns"),
-                     F.concat_ws("|", *[_as_text(c, types[c], ci) for c in cols]).alias("key_text"))
-            for cols, ci in rules]
-    return df.select(F.explode(F.array(*keys)).alias("_k")).select(
-        F.lit(table).alias("table_name"), "_k.key_columns", "_k.key_text")
-
-
-def held_twice(keyed: DataFrame) -> DataFrame:
-    """Key values held by two or more rows, from ``key_texts`` rows of any tables."""
-    return (keyed.groupBy("table_name", "key_columns", "key_text")
-            .agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1"))
+    keys = df.select(*[F.lower(F.rtrim(c)).alias(c) if ignore_case else c for c in columns])
+    held = keys.groupBy(*columns).agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
+    return held.select(F.lit(table).alias("table_name"), F.lit(",".join(columns)).alias("key_columns"),
+                       F.concat_ws("|", *[_as_text(c, dtype) for c, dtype in keys.dtypes]).alias("key_text"),
+                       "row_count")
 
 
 def orphans(child: DataFrame, table: str, column: str, row_id: str,

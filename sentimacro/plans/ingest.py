@@ -32,8 +32,8 @@ def checked_candidates(spark, raw: Tables, store: Tables, codes, start, end):
     missing = ing.unknown_codes(spark, codes, indicators)
     if missing:
         raise ing.LoadError(f"unknown indicator codes: {', '.join(missing)}")
-    rows = ing.requested_rows(raw("series_observations"), indicators, codes, start, end)
-    missing = ing.unknown_agencies(rows, agencies)
+    rows = ing.requested_rows(raw("series_observations"), codes, start, end)
+    missing = ing.unknown_agencies(rows, agencies, indicators)
     if missing:
         raise ing.LoadError(f"unknown agency codes: {', '.join(missing)}")
     return ing.series_candidates(rows, agencies, indicators)
@@ -59,12 +59,13 @@ def macro_load_report(spark: SparkSession, root: str, codes=None, start=DEFAULT_
                       end=DEFAULT_END) -> DataFrame:
     """Candidate, skipped, new and stored row counts of one series load; writes nothing."""
     t = Tables(spark, root)
-    rows = ing.requested_rows(t("series_observations"), t("indicators"), codes, start, end)
+    rows = ing.requested_rows(t("series_observations"), codes, start, end)
     values = ing.month_last_values(rows, ["agency_code", "series_code"])
     a = t("source_agencies", "agency_code", "agency_id")
     i = t("indicators", "indicator_code", "indicator_id").withColumnRenamed(
         "indicator_code", "series_code")
-    cand = values.join(a, "agency_code").join(i, "series_code")
+    # A candidate of an unknown agency counts too; nothing of it can be stored.
+    cand = values.join(i, "series_code").join(a, "agency_code", "left")
     return ing.load_counts(cand, t("monthly_macro_indicators", *ing.MACRO_KEY), ing.MACRO_KEY)
 
 
@@ -89,7 +90,7 @@ def run_macro_load(spark: SparkSession, raw_root: str, store_root: str, codes=No
     new = new_macro_rows(spark, raw_root, store_root, codes, start, end).checkpoint(eager=True)
     refuse_bad_rows(new, "monthly_macro_indicators", ing.MACRO_KEY, "record_id")
     raw = Tables(spark, raw_root)
-    rows = ing.requested_rows(raw("series_observations"), store("indicators"), codes, start, end)
+    rows = ing.requested_rows(raw("series_observations"), codes, start, end)
     cand = ing.series_candidates(rows, store("source_agencies"), store("indicators"))
     report = ing.load_counts(cand, stored, ing.MACRO_KEY).first().asDict()
     append_rows(new, table_path(store_root, "monthly_macro_indicators"))
@@ -178,7 +179,7 @@ ranked AS (
                                ORDER BY obs_date DESC, fetched_at DESC) AS rn
   FROM usable)
 SELECT r.month_date, a.agency_id, i.indicator_id, r.value AS indicator_value
-FROM ranked r JOIN source_agencies a ON a.agency_code = r.agency_code
+FROM ranked r LEFT JOIN source_agencies a ON a.agency_code = r.agency_code
 JOIN indicators i ON i.indicator_code = r.series_code
 WHERE r.rn = 1
 """

@@ -31,10 +31,13 @@ LONG_OUTPUT = ["month_date", "macro_record_id", "agency_id", "agency_code", "age
 
 
 def stored_changes(t: Tables) -> DataFrame:
-    """Every stored row with ``previous_value`` and ``indicator_mom``."""
+    """Every stored row with ``previous_value`` and ``indicator_mom``.
+
+    NaN counts as null in these and in ``indicator_value``; ``stored_value`` keeps it.
+    """
     macro = t("monthly_macro_indicators", "record_id", "month_date", "agency_id",
               "indicator_id", "indicator_value")
-    return ts.period_diff(macro)
+    return ts.period_diff(macro.withColumn("stored_value", F.col("indicator_value")))
 
 
 def indicator_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +84,8 @@ def monthly_region_long(spark: SparkSession, root: str) -> DataFrame:
     """Each stored observation with details, change and its month's regional sentiment."""
     t = Tables(spark, root)
     long = _labelled_changes(t).join(monthly_sentiment(spark, root), ["month_date", "region_id"])
-    return long.withColumnRenamed("record_id", "macro_record_id").select(*LONG_OUTPUT)
+    return (long.withColumnRenamed("record_id", "macro_record_id")
+            .withColumn("indicator_value", F.col("stored_value")).select(*LONG_OUTPUT))
 
 
 def labelled_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -177,11 +181,10 @@ def unknown_series_codes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     obs = t("series_observations", "series_code", "agency_code", "value")
     known = t("indicators", "indicator_code").withColumnRenamed("indicator_code", "series_code")
-    return (obs.join(known, "series_code", "left_anti")
-            .groupBy("series_code")
-            .agg(F.count(F.lit(1)).alias("row_count"),
-                 F.count(nan_to_null("value")).alias("value_count"),
-                 F.countDistinct("agency_code").alias("agency_count")))
+    counts = obs.groupBy("series_code").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count(nan_to_null("value")).alias("value_count"),
+        F.countDistinct("agency_code").alias("agency_count"))
+    return counts.join(known, "series_code", "left_anti")
 
 
 def series_coverage(spark: SparkSession, root: str) -> DataFrame:

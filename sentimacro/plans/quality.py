@@ -61,18 +61,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     """Primary and natural key values held by more than one row.
 
-    Each table is scanned once for all of its keys, and one aggregate over
-    the union finds the values held twice.
+    Each key reads only its own columns and groups them as they are; text is made for
+    repeated values alone.
     """
     t = Tables(spark, root)
-    by_table: dict[str, list] = {}
-    for table, cols, ci in KEY_RULES:
-        by_table.setdefault(table, []).append((cols, ci))
-    keyed = []
-    for table, rules in by_table.items():
-        cols = list(dict.fromkeys(c for rule_cols, _ in rules for c in rule_cols))
-        keyed.append(q.key_texts(t(table, *cols), table, rules))
-    return q.held_twice(_union(keyed))
+    return _union([q.duplicate_keys(t(table, *columns), table, columns, ignore_case)
+                   for table, columns, ignore_case in KEY_RULES])
 
 
 def orphan_report(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +106,7 @@ def ignored_revisions(spark: SparkSession, root: str, codes=None, start=DEFAULT_
                       end=DEFAULT_END) -> DataFrame:
     """Stored values the raw feed now reports differently, left unchanged by the load."""
     t = Tables(spark, root)
-    rows = requested_rows(t("series_observations"), t("indicators"), codes, start, end)
+    rows = requested_rows(t("series_observations"), codes, start, end)
     cand = series_candidates(rows, t("source_agencies"), t("indicators"))
     stored = t("monthly_macro_indicators")
     keys = ["month_date", "agency_id", "indicator_id"]

@@ -127,7 +127,8 @@ def maintain_news_load(spark: SparkSession, raw_root: str, store_root: str, chec
 
     def load(batch: DataFrame, batch_id: int) -> None:
         stored = spark.read.parquet(news_path).select("article_id", "title")
-        new = ing.new_articles(ing.conform_news(ing.score_cache(batch, raw)), stored)
+        scored = raw.join(batch.select("article_id").distinct(), "article_id", "left_semi")
+        new = ing.new_articles(ing.conform_news(ing.score_cache(batch, scored)), stored)
         new = ing.with_new_ids(new, stored, "article_id", ["Date", "source_article_id"],
                                "article_id")
         append_rows(ing.news_rows(new, region_id, source_name), news_path)

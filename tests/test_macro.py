@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from sentimacro.operators import timeseries as ts
 from sentimacro.plans import macro
+from sentimacro.session import work_folder
+from sentimacro.sources.tables import Tables, table_path
 
 
 def test_monthly_region_wide_matches_sql(spark, root, same_as_sql):
@@ -111,3 +113,15 @@ def test_describe_quartiles(spark):
         F.percentile("x", [0.25, 0.5, 0.75]).alias("q")).first()
     assert long.std == 1.291
     assert list(long.q) == [1.75, 2.5, 3.25]
+
+
+def test_long_view_keeps_a_stored_nan(spark, small_root):
+    t = Tables(spark, small_root)
+    stored = t("monthly_macro_indicators").withColumn("indicator_value", F.lit(float("nan")))
+    changed = work_folder(spark, "test-root")
+    for name in ("source_regions", "source_agencies", "indicators", "daily_news"):
+        t(name).write.parquet(table_path(changed, name))
+    stored.write.parquet(table_path(changed, "monthly_macro_indicators"))
+    rows = macro.monthly_region_long(spark, changed)
+    assert not rows.isEmpty()
+    assert rows.where("not isnan(indicator_value) or indicator_mom is not null").isEmpty()

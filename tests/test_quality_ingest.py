@@ -134,3 +134,17 @@ def test_removal_snapshots(spark, root):
     assert grants.where("user_id in (1, 2)").count() == 0
     total = spark.read.parquet(table_path(root, "users")).where("user_id not in (1, 2)").count()
     assert users.count() == total
+
+
+def test_report_counts_candidates_of_unknown_agencies(spark, small_root):
+    """An agency code made up for this test has candidates, but nothing of it is stored."""
+    changed = tempfile.mkdtemp(prefix="agency-")
+    for name in ("indicators", "source_agencies", "monthly_macro_indicators"):
+        spark.read.parquet(table_path(small_root, name)).write.parquet(table_path(changed, name))
+    obs = spark.read.parquet(table_path(small_root, "series_observations"))
+    extra = obs.withColumn("agency_code", F.lit("NOBODY"))
+    obs.unionByName(extra).write.parquet(table_path(changed, "series_observations"))
+    before, after = (ingest.macro_load_report(spark, r).first() for r in (small_root, changed))
+    assert after.input_rows > before.input_rows and after.skipped_rows == before.skipped_rows
+    with pytest.raises(ing.LoadError, match="NOBODY"):
+        ingest.load_macro_series(spark, changed)

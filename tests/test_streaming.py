@@ -71,12 +71,16 @@ def test_stream_news_load_matches_batch_load(spark, root):
     assert sorted(r.title for r in got.collect()) == sorted(r.title for r in want.collect())
 
 
-def test_publish_catalog(spark, root):
+def test_publish_catalog(spark, root, small_root):
     listed = catalog.publish_catalog(spark, root).collect()
     assert {r.namespace for r in listed} == {"core", "auth", "analytics"}
     assert spark.table("core.daily_news").count() == spark.read.parquet(
         table_path(root, "daily_news")).count()
     assert spark.table("analytics_monthly_region_wide").count() > 0
+    # An existing table keeps its location, whatever root a later call names.
+    again = {r.name: r for r in catalog.publish_catalog(spark, small_root).collect()}
+    assert again["daily_news"].location.endswith(table_path(root, "daily_news"))
+    assert again["daily_news"].row_count == spark.table("core.daily_news").count()
 
 
 def test_month_last_stream_resumes_with_late_files(spark, root):
