@@ -2,7 +2,7 @@
 
 The lexicon holds the terms whose inverse document frequency lies in a band:
 neither so common that every text has them nor so rare that a typing error
-makes a new one.  It is divided at random into many small subsets.  For each
+makes a new one.  The top byte of a term's hash divides it into 256 subsets.  For each
 subset, a text's distinct terms in it are sorted and hashed, and the fingerprint lists these
 hashes.  An edit changes only the hashes of subsets that hold an edited term, so the
 share of equal ones tells how alike two texts are.
@@ -21,16 +21,14 @@ from pyspark.sql import functions as F
 #: lexicon: terms in at least 1 of 2^8 texts are at most 2^8 times as many as the distinct
 #: terms of an average text.
 IDF_BAND = (3, 8)
-#: The lexicon falls into 256 random subsets, by the top byte of a term's hash; this many are used.
-SUBSETS = 64
 _SLOTS = 4096
 
 
 def term_hashes(text: Column) -> Column:
-    """Sorted distinct hashes of a text's lower-cased words, as far as they fall in a used subset."""
+    """Sorted distinct hashes of a text's lower-cased words."""
     words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"))
     hashes = F.transform(words, lambda word: F.when(word != "", F.xxhash64(word)))
-    return F.sort_array(F.filter(hashes, lambda h: F.shiftrightunsigned(h, 56) < SUBSETS))
+    return F.sort_array(F.array_compact(hashes))
 
 
 def build_lexicon(docs: DataFrame) -> list[int]:
@@ -45,7 +43,7 @@ def build_lexicon(docs: DataFrame) -> list[int]:
 def fingerprint(text: Column, lexicon: list[int]) -> Column:
     """The text's subset hashes as an array of integers, ordered by subset.
 
-    A text without lexicon terms in any used subset gets one hash of all its characters, so that
+    A text without lexicon terms gets one hash of all its characters, so that
     equal texts always have equal fingerprints and others have different ones.
     """
     slots: list[list[int]] = [[] for _ in range(_SLOTS)]
