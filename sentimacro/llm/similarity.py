@@ -86,8 +86,19 @@ def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n long, key long, tokens array<long>, others array<long>")
 
 
+def _short(percent: int) -> int:
+    """Largest set that may share only ``CLASSES`` tokens, all in different classes, with a similar one.
+
+    It is 0 if sets that share so few are similar only when equal.
+    """
+    return 100 * CLASSES // percent if 100 * CLASSES >= percent * (CLASSES + 1) else 0
+
+
 def _signatures(sets: DataFrame, percent: int) -> DataFrame:
-    """Index entries (sig, key): single rare tokens and pairs of frequent ones in each prefix."""
+    """Index entries (sig, key): single rare tokens and pairs of frequent ones in each prefix.
+
+    Short sets are indexed by all pairs, others by those inside a class.
+    """
     tokens = sets.select("key", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     found = (tokens.join(shared, "token").groupBy("key")
@@ -100,12 +111,12 @@ def _signatures(sets: DataFrame, percent: int) -> DataFrame:
                                  "common": F.coalesce("common", F.expr("cast(array() as array<bigint>)"))})
     # Tokens of one set only stand first in the order and need no entry.
     cut = prefix.where("need > 0").select(
-        "key", F.expr("slice(rare, 1, cast(need as int))").alias("single"),
+        "key", "n", F.expr("slice(rare, 1, cast(need as int))").alias("single"),
         F.expr(f"slice(common, 1, cast(if(need > size(rare), need - size(rare) + {CLASSES}, 0) as int))").alias("paired"),
         F.expr(f"""slice(others, 1, cast(greatest(
             need - size(rare) - greatest(size(common) - {CLASSES}, 0), 0) as int))""").alias("last"))
     pairs = F.expr(f"""flatten(transform(paired, (t, i) -> transform(
-        filter(paired, (u, j) -> j < i and pmod(u, {CLASSES}) = pmod(t, {CLASSES})),
+        filter(paired, (u, j) -> j < i and (n <= {_short(percent)} or pmod(u, {CLASSES}) = pmod(t, {CLASSES}))),
         u -> xxhash64(u, t))))""")
     entries = F.concat(F.transform("single", lambda t: F.xxhash64(t)), pairs,
                        F.transform("last", lambda t: F.xxhash64(t)))
