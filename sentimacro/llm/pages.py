@@ -2,13 +2,16 @@
 
 A page becomes lines: one per block of text, with blank lines where one part
 of the page ends and another begins.  The text length of a sliding window of
-lines surges where the article starts and dives to nothing where it ends.  All
-text between the first surge and the last dive is the article.
+lines surges where the article starts and dives to nothing where it ends.  Where
+the longest text lies in an article element, all text in such elements is the article.
+Elsewhere it reaches from the first surge to the last dive and over the rest of
+the element around them, so a title or a closing line in a part of its own stays.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -60,9 +63,17 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return not ASIDE_NAMES.isdisjoint(words) or bool(_HIDDEN.search(attributes))
 
 
-def page_lines(html: str) -> list[tuple[str, bool]]:
-    """Lines of text with whether they lie in an article element; blank lines part the page."""
+def page_lines(html: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int]], int | None]:
+    """Lines of text, the range of lines in each part of the page, and the main heading's line.
+
+    Each line says whether it lies in an article element; blank lines part the page.
+    The main heading is the first of the highest rank.
+    """
     lines: list[tuple[str, bool]] = []
+    parts: list[tuple[int, int]] = []
+    opened: list[tuple[str, int]] = []
+    unclosed: Counter[str] = Counter()
+    headings: list[tuple[str, int]] = []
     inline: list[str] = []
     depth = 0  # of open article and main elements
     skipped, nested = "", 0
@@ -101,6 +112,14 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
                 depth -= 1
             if tag in BLOCKS or tag in PARTS:
                 end_block(tag in PARTS)
+            if re.fullmatch("h[1-6]", tag) and lines:
+                headings.append((tag, len(lines) - 1))
+            while unclosed[tag]:
+                name, start = opened.pop()
+                unclosed[name] -= 1
+                parts.append((start, len(lines)))
+                if name == tag:
+                    break
             continue
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
@@ -113,15 +132,19 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
         elif tag in BLOCKS or tag in PARTS:
             end_block(tag in PARTS)
             depth += tag in ("article", "main")
+            if tag in PARTS:
+                opened.append((tag, len(lines)))
+                unclosed[tag] += 1
     if not skipped:
         inline.append(html[at:])
     end_block(False)
-    return lines
+    parts += [(start, len(lines)) for _, start in opened]
+    return lines, parts, min(headings)[1] if headings else None
 
 
 def main_text(html: str) -> str:
     """The article's blocks joined by blank lines; empty if the page has no text."""
-    lines = page_lines(html)
+    lines, parts, heading = page_lines(html)
     sizes = np.array([0, *(len(text) for text, _ in lines), *[0] * WINDOW])
     # Text in the window that starts at each line; zero means WINDOW blank lines follow.
     totals = np.cumsum(sizes)
@@ -129,14 +152,24 @@ def main_text(html: str) -> str:
     filled = np.concatenate([[0], ahead > 0, [0]])
     surges = np.flatnonzero(np.diff(filled) == 1)
     dives = np.flatnonzero(np.diff(filled) == -1)
-    stretches = [lines[a:b] for a, b in zip(surges, dives)]
-    marked = [s for s in stretches if any(inside for _, inside in s)]
-    stretches = [[line for line in s if line[1]] for s in marked] or stretches
-    weights = [sum(len(text) for text, _ in s) for s in stretches]
-    least = 0 if marked else SURGE_SHARE * max(weights, default=0)
-    full = [i for i, weight in enumerate(weights) if weight >= least]
-    kept = stretches[full[0]:full[-1] + 1] if full else []
-    return "\n\n".join(text for stretch in kept for text, _ in stretch if text)
+    if not len(surges):
+        return ""
+    weights = totals[dives] - totals[surges]
+    longest = int(np.argmax(weights))
+    if any(inside for _, inside in lines[surges[longest]:dives[longest]]):
+        return "\n\n".join(text for text, inside in lines if text and inside)
+    full = np.flatnonzero(weights >= SURGE_SHARE * weights[longest])
+    filled_lines = np.flatnonzero(sizes[1:])
+    low, high = np.searchsorted(filled_lines, [surges[full[0]], dives[full[-1]]])
+    first, last = int(filled_lines[low]), int(filled_lines[high - 1])
+    before = int(filled_lines[low - 1]) if low else -1
+    after = int(filled_lines[high]) if high < len(filled_lines) else len(lines)
+    title = first if heading is None else heading
+    # The smallest part around the range and the heading that holds further text.
+    around = [(end - start, start, end) for start, end in parts
+              if start <= min(first, title) and end > max(last, title) and (start <= before or end > after)]
+    _, start, end = min(around, default=(0, 0, len(lines)))
+    return "\n\n".join(text for text, _ in lines[start:end] if text)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
