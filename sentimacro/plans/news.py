@@ -14,7 +14,7 @@ from sentimacro.operators import news as nw
 from sentimacro.operators import scoring as sc
 from sentimacro.plans import sqltext as sq
 from sentimacro.session import work_folder
-from sentimacro.sources.files import append_rows, parse_news_files
+from sentimacro.sources.files import append_rows, land_news_files
 from sentimacro.sources.tables import Tables, table_path
 
 DEFAULT_MODEL = "sentclf-base-v1"
@@ -31,8 +31,14 @@ def raw_news_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landed_news(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of newly landed news files in the form of the raw news table."""
-    return parse_news_files(spark.read.parquet(table_path(root, "news_files")))
+    """Land news files in a new raw news table and read it back.
+
+    Refused files and their missing columns are written beside it, as ``refused_files``.
+    """
+    folder = work_folder(spark, "landed-news")
+    refused = land_news_files(spark.read.parquet(table_path(root, "news_files")), f"{folder}/raw_news")
+    refused.write.parquet(f"{folder}/refused_files")
+    return spark.read.parquet(f"{folder}/raw_news")
 
 
 def write_quarantine(spark: SparkSession, root: str, path: str) -> str:
@@ -48,7 +54,11 @@ def headline_scorer(spark: SparkSession, root: str) -> Callable:
 
 
 def train_sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Every labelled headline with a prediction that did not learn from its fold."""
+    """Every labelled headline with a prediction that did not learn from its fold.
+
+    A model trained on all of them is saved in a new work folder.
+    """
+    save_sentiment_classifier(spark, root, work_folder(spark, "sentiment-classifier"))
     return clf.cross_predictions(spark.read.parquet(table_path(root, "labelled_headlines")))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from sentimacro.functions import dates, sentiment, text
@@ -179,3 +180,12 @@ def test_scores_show_their_exact_binary_value(spark):
     rows = spark.createDataFrame([(s,) for s in scores], "s double")
     shown = [r[0] for r in rows.select(score_text(F.lit("x"), "s")).collect()]
     assert shown == [f"x ({s:.3f})" for s in scores]
+
+
+def test_news_queries_write_their_table_and_model(spark, root, tmp_path, monkeypatch):
+    monkeypatch.setattr(news, "work_folder", lambda spark, purpose: str(tmp_path / purpose))
+    rows = news.landed_news(spark, root)
+    assert rows.count() == spark.read.parquet(str(tmp_path / "landed-news/raw_news")).count() > 0
+    assert "source_file" in spark.read.parquet(str(tmp_path / "landed-news/refused_files")).columns
+    news.train_sentiment_classifier(spark, root)
+    assert PipelineModel.load(str(tmp_path / "sentiment-classifier")).stages
