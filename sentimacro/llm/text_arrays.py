@@ -89,9 +89,10 @@ _IS_WORD_BYTE = np.ones(256, bool)
 _IS_WORD_BYTE[[9, 10, 11, 12, 13, 32]] = False
 
 
-def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(raw: np.ndarray, offsets: np.ndarray,
+               word_bytes: np.ndarray = _IS_WORD_BYTE) -> tuple[np.ndarray, np.ndarray]:
     """Byte starts and ends of all words; a word never reaches into the next text."""
-    inside = _IS_WORD_BYTE[raw]
+    inside = word_bytes[raw]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
