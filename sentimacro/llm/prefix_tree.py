@@ -19,14 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentimacro.llm.text_arrays import mix
+from sentimacro.llm.sketches import reached, sketch_of
 from sentimacro.llm.turns import TURN_ORDER, ordered_turns
 from sentimacro.session import staged
 
-#: Rows of the sketch, and counters in each: 16 MB while counting, 2 MB when read.
-SKETCH_ROWS, SKETCH_BITS = 4, 22
-#: Counters that travel together when the sketches of all tasks are added up.
-BLOCK = 1 << 16
+#: The sketch takes 16 MB while counting and 2 MB when read.
+SKETCH_BITS = 22
 #: Conversation ids in one step of a node's hash are at most this many.
 ENDS_BITS = 16
 
@@ -59,52 +57,6 @@ def prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFr
                            F.coalesce(F.lag("a").over(so_far), F.lit(0).cast("long")).alias("parent"))
 
 
-def _cells(digests: np.ndarray, bits: int) -> np.ndarray:
-    """The counter of each digest in every row of the sketch."""
-    seeds = mix(np.arange(1, SKETCH_ROWS + 1, dtype=np.uint64))[:, None]
-    return (mix(digests.view(np.uint64)[None, :] ^ seeds) >> np.uint64(64 - bits)).astype(np.int64)
-
-
-def shared_cells(digests: DataFrame, bits: int = SKETCH_BITS) -> np.ndarray:
-    """The count-min sketch of a column of digests, as one bit per counter: set from a count of two.
-
-    Counters stop at two, as only the difference between one and more matters.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros((SKETCH_ROWS, 1 << bits), np.uint8)
-        for batch in batches:
-            for row, cells in zip(counters, _cells(batch.column(0).to_numpy(zero_copy_only=False), bits)):
-                found, times = np.unique(cells, return_counts=True)
-                row[found] = np.minimum(row[found] + times, 2)
-        for block, part in enumerate(counters.reshape(-1, BLOCK)):
-            if part.any():
-                yield pa.RecordBatch.from_pydict({"block": [block], "counters": [part.tobytes()]})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, data in zip(*(column.to_pylist() for column in batch.columns)):
-                part = np.frombuffer(data, np.uint8)
-                sums[block] = np.minimum(sums[block] + part, 2) if block in sums else part
-        for block, part in sums.items():
-            yield pa.RecordBatch.from_pydict({"block": [block], "shared": [np.packbits(part > 1).tobytes()]})
-
-    parts = (digests.mapInArrow(count, "block long, counters binary").repartition("block")
-             .mapInArrow(add, "block long, shared binary"))
-    sketch = np.zeros((SKETCH_ROWS << bits) // 8, np.uint8)
-    for block, shared in parts.collect():
-        sketch[block * BLOCK // 8:(block + 1) * BLOCK // 8] = np.frombuffer(shared, np.uint8)
-    return sketch
-
-
-def proven_single(sketch: np.ndarray, digests: np.ndarray) -> np.ndarray:
-    """Whether the estimate of each counted digest is one."""
-    width = 8 * len(sketch) // SKETCH_ROWS
-    cells = _cells(digests, width.bit_length() - 1) + width * np.arange(SKETCH_ROWS)[:, None]
-    return ~((sketch[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1).astype(bool).all(axis=0)
-
-
 def _screened(found: DataFrame, sketch: np.ndarray) -> DataFrame:
     """``found`` with ``tail``: the prefix and the one before it have one conversation."""
     shared = found.sparkSession.sparkContext.broadcast(sketch)
@@ -112,9 +64,9 @@ def _screened(found: DataFrame, sketch: np.ndarray) -> DataFrame:
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, parent = (proven_single(shared.value, batch.column(names.index(name)).to_numpy(zero_copy_only=False))
+            own, parent = (reached(shared.value, batch.column(names.index(name)).to_numpy(zero_copy_only=False))
                            for name in ("a", "parent"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own & parent)], [*names, "tail"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(~own & ~parent)], [*names, "tail"])
 
     schema = ", ".join(f"{name} {kind}" for name, kind in found.dtypes)
     return found.mapInArrow(screen, f"{schema}, tail boolean")
@@ -162,7 +114,7 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None,
     More ``sketch_bits`` spare a large corpus some shuffling.
     """
     found = staged(prefixes(turns, conversations), "prefixes")
-    screened = _screened(found, shared_cells(found.select("a"), sketch_bits))
+    screened = _screened(found, sketch_of(found.select("a"), sketch_bits, least=2))
     nothing = F.sha2(F.lit(""), 256)
     alone = screened.where("tail").select(
         "conv_id", "depth", F.col("conv_id").alias("parent_conv_id"), F.lit(1).alias("n_convs"),

@@ -6,9 +6,10 @@ many sets hold would bring together texts that share one passage.  They
 are indexed in pairs instead, behind a longer prefix.  Texts that meet in the
 index form clusters, and inside a cluster whole sets are compared, so no link is missed or invented.
 
-Steps: equal sets are merged first.  A share of all shingles, chosen by hash, are counted over all
-documents; these come first in the global order, by rising frequency, and the
-others follow by hash.  Shingles are 64-bit hashes.
+Steps: equal sets are merged first.  Most texts resemble no other.  A sample of all shingles, chosen by
+hash, finds them: a set with more shingles of its own than similar sets may differ in links with none.
+Only the other sets are loaded and indexed.  A share of their shingles, chosen by hash again, come first in the
+global order, by rising frequency, and the others follow by hash.  Shingles are 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -21,12 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimacro.llm.components import connected_components
+from sentimacro.llm.sketches import reached, sketch_of
 from sentimacro.llm.text_arrays import mix, prefix_hashes, slices, span_hashes, text_buffers, word_spans
 from sentimacro.session import staged
 
-#: Shingles counted over all documents, as a multiple of the share that similar sets may differ in.
-#: A prefix takes that share, so it can choose the rarer half of the counted ones.
-COUNTED = 2
+#: Shingles in the sample that finds sets without any similar one, and those counted for the index, as multiples
+#: of the share that similar sets may differ in.  A prefix takes that share, so it can choose the rarer
+#: half of the counted ones.
+SAMPLED, COUNTED = 1.5, 2
+#: Texts whose shingles are held at once.
+PART_ROWS = 2048
+#: The filter of sets to load holds four bits for each, and at most 32 MB.
+FILTER_BITS = range(18, 27)
 #: Tokens in more sets than this are indexed in pairs.
 FREQUENT = 200
 #: Pairs are formed inside this many classes of frequent tokens; each class costs one more
@@ -56,34 +63,88 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
-def _allowed(n, percent: int):
-    """Shingles of a set of ``n`` that a similar set may lack."""
-    return n - -(-percent * n // 100)
+def _hash_below(times: float, percent: int) -> np.uint64:
+    """The hash below which a share of all shingles lies: ``times`` what similar sets may differ in."""
+    return np.uint64(min(times * (100 - percent) / 100, 0.99) * 2.0 ** 64)
 
 
-def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Size, key, counted shingles and first other shingles of every document's set."""
-    names = ["doc_id", "n", "key", "tokens", "others"]
-    longs = pa.list_(pa.int64())
-    end = np.uint64(min(COUNTED * (100 - percent) / 100, 0.99) * 2.0 ** 64)
+def _set_key(shingles: np.ndarray) -> int:
+    """A hash of a whole set."""
+    if not len(shingles):
+        return 0
+    return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+
+
+def _describe(docs: DataFrame, words: int) -> DataFrame:
+    """Size and key of every document's set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, tokens, others = [], [], [], []
-            for shingles in shingle_sets(batch.column("text"), words):
-                counted = shingles < end
-                own = shingles[counted]
-                missing = _allowed(len(shingles), percent) + 1 - max(0, len(own) - CLASSES)
-                sizes.append(len(shingles))
-                keys.append(int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
-                            if len(shingles) else 0)
-                tokens.append(own.view(np.int64))
-                others.append(shingles[~counted][:max(missing, 0)].view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.array(tokens, longs), pa.array(others, longs)], names)
-
-    return docs.mapInArrow(describe, "doc_id long, n long, key long, tokens array<long>, others array<long>")
+            found = [(len(shingles), _set_key(shingles)) for shingles in shingle_sets(batch.column("text"), words)]
+            columns = [pa.array(column, pa.int64()) for column in zip(*found)] or [pa.array([], pa.int64())] * 2
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n", "key"])
+
+    return docs.mapInArrow(describe, "doc_id long, n long, key long")
+
+
+def _own_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``key`` and ``own``: how many sampled shingles no other set has, where there are any.
+
+    Every ``PART_ROWS`` texts send each shingle on once, or twice with different sets if it has several, so
+    frequent shingles stay few.
+    """
+    end = _hash_below(SAMPLED, percent)
+
+    def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, len(batch), PART_ROWS):
+                yield first_owners(batch.column("text").slice(low, PART_ROWS))
+
+    def first_owners(texts: pa.Array) -> pa.RecordBatch:
+        sampled, keys = [np.zeros(0, np.uint64)], [0]
+        for shingles in shingle_sets(texts, words):
+            sampled.append(shingles[:np.searchsorted(shingles, end)].copy())
+            keys.append(_set_key(shingles))
+        tokens, owner = np.concatenate(sampled), np.repeat(np.array(keys, np.int64), [len(s) for s in sampled])
+        order = np.argsort(tokens)
+        tokens, owner = tokens[order], owner[order]
+        starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1])[:len(tokens)])
+        if len(starts):
+            low, high = np.minimum.reduceat(owner, starts), np.maximum.reduceat(owner, starts)
+            several = low != high
+            tokens = np.concatenate([tokens[starts], tokens[starts[several]]])
+            owner = np.concatenate([low, high[several]])
+        return pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(owner)], ["token", "key"])
+
+    sole = (docs.mapInArrow(owners, "token long, key long").repartition("token").groupBy("token")
+            .agg(F.min("key").alias("key"), F.max("key").alias("last")).where("key = last"))
+    return sole.groupBy("key").agg(F.count(F.lit(1)).alias("own"))
+
+
+def _load(docs: DataFrame, chosen: DataFrame, words: int, percent: int) -> DataFrame:
+    """The sets of the documents in ``chosen`` (doc_id, key, n): all shingles, and how many come first in the order.
+
+    A filter of bounded size keeps most other texts out of the shuffle.
+    """
+    bits = min(max(chosen.count().bit_length(), FILTER_BITS[0]), FILTER_BITS[-1])
+    wanted = docs.sparkSession.sparkContext.broadcast(sketch_of(chosen.select("doc_id"), bits, least=1))
+    end = _hash_below(COUNTED, percent)
+
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(reached(wanted.value, batch.column("doc_id").to_numpy(zero_copy_only=False))))
+            for low in range(0, len(batch), PART_ROWS):
+                part = batch.slice(low, PART_ROWS)
+                sets = list(shingle_sets(part.column("text"), words))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(map(_set_key, sets), pa.int64()),
+                     pa.array([np.searchsorted(s, end) for s in sets], pa.int64()),
+                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    ["doc_id", "key", "counted", "shingles"])
+
+    loaded = docs.where("doc_id is not null").mapInArrow(
+        load, "doc_id long, key long, counted long, shingles array<long>")
+    return loaded.join(chosen, ["doc_id", "key"]).dropDuplicates(["doc_id", "key"])
 
 
 def _short(percent: int) -> int:
@@ -99,6 +160,9 @@ def _signatures(sets: DataFrame, percent: int) -> DataFrame:
 
     Short sets are indexed by all pairs, others by those inside a class.
     """
+    sets = sets.select("key", "n", F.expr("slice(shingles, 1, cast(counted as int))").alias("tokens"), F.expr(f"""
+        slice(shingles, cast(counted as int) + 1, cast(greatest(0,
+            n - ceil({percent} * n / 100) + 1 - greatest(0, counted - {CLASSES})) as int))""").alias("others"))
     tokens = sets.select("key", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     found = (tokens.join(shared, "token").groupBy("key")
@@ -158,17 +222,8 @@ def link_sets(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
     return links
 
 
-def _verified_links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between the sets of each task; ``members`` has doc_id, key and tasks."""
-
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [batch.column("key").to_pylist(), batch.column("tasks").to_pylist()]
-            for key, tasks, shingles in zip(*columns, shingle_sets(batch.column("text"), words)):
-                data = shingles.tobytes()
-                yield pa.RecordBatch.from_pydict({"task": pa.array(tasks, pa.int64()),
-                                                  "key": pa.array([key] * len(tasks), pa.int64()),
-                                                  "shingles": pa.array([data] * len(tasks), pa.binary())})
+def _verified_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links between the sets of each task; ``members`` has task, key and shingles."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, keys, sets = None, [], []
@@ -179,18 +234,16 @@ def _verified_links(docs: DataFrame, members: DataFrame, words: int, percent: in
                                                "b": pa.array([b for _, b in found], pa.int64())})
 
         for batch in batches:
-            for next_task, key, data in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for next_task, key, shingles in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
+                                                batch.column(2)):
                 if next_task != task:
                     yield links()
                     task, keys, sets = next_task, [], []
                 keys.append(key)
-                sets.append(np.frombuffer(data, np.uint64))
+                sets.append(shingles.values.to_numpy().copy())
         yield links()
 
-    loaded = docs.join(members, "doc_id").select("key", "tasks", "text") \
-        .mapInArrow(load, "task long, key long, shingles binary")
-    return (loaded.repartition("task").sortWithinPartitions("task")
-            .mapInArrow(compare, "a long, b long"))
+    return members.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -202,30 +255,33 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     without doc_id, whose component is null.  Repeated rows link like any equal texts.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = staged(_describe(docs, words, percent), "shingle-sets")
-    named = described.where("n > 0 and doc_id is not null")
-    sets = staged(named.groupBy("key").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("n").alias("n"),
-        F.any_value("tokens").alias("tokens"), F.any_value("others").alias("others")), "distinct-sets")
+    described = staged(_describe(docs, words), "shingle-sets")
+    distinct = (described.where("n > 0 and doc_id is not null").groupBy("key")
+                .agg(F.min("doc_id").alias("doc_id"), F.min("n").alias("n")))
+    chosen = staged(distinct.join(_own_shingles(docs, words, percent), "key", "left")
+                    .where(f"coalesce(own, 0) <= n - ceil({percent} * n / 100)").drop("own"), "sets-to-compare")
+    sets = staged(_load(docs, chosen, words, percent), "distinct-sets")
 
     entries = staged(_signatures(sets, percent), "set-index")
     least = entries.groupBy("sig").agg(F.min("key").alias("b"), F.max("key").alias("last")).where("b < last")
     clusters = connected_components(entries.join(least, "sig").select(F.col("key").alias("a"), "b"))
 
     # Every two blocks of a cluster meet in one task; most clusters are one block.
-    members = clusters.join(sets.select("doc_id", "n", F.col("key").alias("node")), "node")
+    members = clusters.join(chosen.select("n", F.col("key").alias("node")), "node")
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     block = F.expr("cast(pmod(xxhash64(node), blocks) as int)")
     tasks = F.expr("""transform(sequence(0, blocks - 1),
         other -> xxhash64(component, least(block, other), greatest(block, other)))""")
-    placed = (members.join(sizes, "component").withColumn("block", block)
-              .select("doc_id", F.col("node").alias("key"), tasks.alias("tasks")))
-    linked = connected_components(_verified_links(docs, placed, words, percent))
+    placed = members.join(sizes, "component").withColumn("block", block).select(
+        F.col("node").alias("key"), F.explode(tasks).alias("task"))
+    linked = connected_components(_verified_links(
+        placed.join(sets, "key").select("task", "key", "shingles"), percent))
 
-    roots = (sets.select("key", "doc_id").join(linked, F.col("key") == F.col("node"), "left")
-             .select("key", "doc_id", F.coalesce("component", "key").alias("root")))
+    roots = (chosen.select("key", "doc_id").join(linked, F.col("key") == F.col("node"))
+             .select("key", "doc_id", F.col("component").alias("root")))
     names = roots.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    by_key = roots.join(names, "root").select("key", "component_id")
+    by_key = (distinct.join(roots.join(names, "root").select("key", "component_id"), "key", "left")
+              .select("key", F.coalesce("component_id", "doc_id").alias("component_id")))
     alone = F.col("n") == 0
     return (described.select("doc_id", F.col("n").alias("n_shingles"), "n",
                              F.when(~alone & F.col("doc_id").isNotNull(), F.col("key")).alias("key"))

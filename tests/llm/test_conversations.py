@@ -10,7 +10,7 @@ from itertools import product
 
 import pytest
 
-from sentimacro.llm import prefix_tree, turn_repair
+from sentimacro.llm import prefix_tree, sketches, turn_repair
 
 
 def digest(ids):
@@ -55,8 +55,8 @@ def test_tree_matches_all_prefixes(spark, monkeypatch, bits):
 def test_screening_never_loses_a_shared_prefix(spark):
     """With very few counters most estimates are too high, and none is too low."""
     digests = spark.range(0, 40_000).selectExpr("xxhash64(id div if(id < 2000, 2, 1)) a")
-    sketch = prefix_tree.shared_cells(digests, 16)
-    single = prefix_tree.proven_single(sketch, digests.toPandas()["a"].to_numpy())
+    sketch = sketches.sketch_of(digests, 16, least=2)
+    single = ~sketches.reached(sketch, digests.toPandas()["a"].to_numpy())
     assert not single[:2000].any() and single[2000:].sum() > 5_000
 
 
