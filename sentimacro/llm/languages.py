@@ -114,13 +114,16 @@ def cut_windows(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def train_network(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ByteNetwork | None:
     """Fit a network on (text, lang) rows; None if no row has both.
 
-    At most ``rows`` texts are used, each with one window's worth of characters from a
-    place that its hash chooses.
+    At most ``rows`` texts are used, those with the smallest hashes, each with one window's worth of
+    characters from a place that its hash chooses.  Hashes over a bound that about twice as many texts keep to
+    are dropped where they are read, so what reaches the driver doesn't grow with the table.
     """
+    labelled = labelled.where("lang is not null and text <> ''")
+    share = min(1.0, (2 * rows + 1000) / max(labelled.count(), 1))
     place = F.expr(f"1 + pmod(xxhash64(text, 5), greatest(length(text) - {WINDOW_BYTES}, 1))")
-    sample = (labelled.where("lang is not null and length(text) > 0")
-              .select("lang", F.substring(F.col("text"), place.cast("int"), F.lit(WINDOW_BYTES)).alias("part"),
+    sample = (labelled.select("lang", F.substring(F.col("text"), place.cast("int"), F.lit(WINDOW_BYTES)).alias("part"),
                       F.xxhash64("text", F.lit(3)).alias("turn"))
+              .where(F.col("turn") <= min(int(share * 2 ** 64) - 2 ** 63, 2 ** 63 - 1))
               .orderBy("turn", "lang", "part").limit(rows).toPandas())
     if not len(sample):
         return None
