@@ -14,9 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sentimacro.session import staged
+
 #: Exponent that turns a source's share of characters into its default target weight:
 #: 1 keeps the corpus as it is, 0 makes all sources equal.
 TEMPERATURE = 0.7
+#: Up to this many sources are broadcast: a few hundred bytes each.
+MOST_BROADCAST = 50_000
 
 
 def uniform(seed: int, *columns: str) -> Column:
@@ -70,14 +74,18 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, seed:
                 temperature: float = TEMPERATURE) -> DataFrame:
     """``docs`` with every row repeated to its source's target weight, globally shuffled.
 
-    ``copy`` counts a row's repetitions from 1.  Equal rows get equal counts.  A row may get none:
-    its count is random with the source's mean.  An empty corpus stays empty, and
-    sources without any text leave the mix.
+    ``copy`` counts a row's repetitions from 1 and replaces a column of that name.  Equal rows get
+    equal counts.  A row may get none: its count is random with the source's mean.  An empty corpus
+    stays empty, and sources without any text leave the mix.
     """
-    bounds = source_rates(docs, weights, temperature).withColumn("_bounds", poisson_bounds(F.col("rate")))
+    docs = docs.drop("copy")
+    rates = staged(source_rates(docs, weights, temperature), "source-rates")
+    bounds = rates.select(F.col("source").alias("_source"), poisson_bounds(F.col("rate")).alias("_bounds"))
+    # A few sources go to all tasks; texts are then shuffled only once, into their new order.
+    if rates.count() <= MOST_BROADCAST:
+        bounds = F.broadcast(bounds)
     drawn = (docs.withColumn("_u", uniform(seed, "doc_id", "text"))
-             .join(bounds.select(F.col("source").alias("_source"), "_bounds"),
-                   F.col("source").eqNullSafe(F.col("_source"))))
+             .join(bounds, F.col("source").eqNullSafe(F.col("_source"))))
     count = F.size(F.filter("_bounds", lambda bound: bound < F.col("_u")))
     repeated = (drawn.withColumn("_n", count).where("_n > 0")
                 .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
