@@ -301,7 +301,8 @@ def read_token_files(parts: DataFrame) -> DataFrame:
                         "n_tokens": pa.array(np.diff(cuts)),
                         "ids_crc32": pa.array(sums, pa.int64())})
 
-    spread = parts.repartition(F.col("part"))
+    # With a number given, adaptive execution leaves the parts in tasks of their own.
+    spread = parts.repartition(max(parts.count(), 1), "part")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
