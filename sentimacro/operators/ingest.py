@@ -172,9 +172,9 @@ def new_articles(conformed: DataFrame, stored: DataFrame) -> DataFrame:
     return conformed.join(stored_title_keys(stored), "_key", "left_anti")
 
 
-def news_rows(new: DataFrame, region_id: int, source_name: str) -> DataFrame:
-    """Stored-news columns for new rows that already carry ``article_id``."""
-    return new.select("article_id", F.col("Date").alias("news_date"), F.col("Title").alias("title"),
+def news_rows(new: DataFrame, region_id: int, source_name: str, *more: str) -> DataFrame:
+    """Stored-news columns, and ``more``, for new rows that already carry ``article_id``."""
+    return new.select(*more, "article_id", F.col("Date").alias("news_date"), F.col("Title").alias("title"),
                       F.lit(source_name).alias("source_name"),
                       F.lit(region_id).cast("long").alias("region_id"),
                       nan_to_null("Sentiment_Score").alias("sentiment_score"),

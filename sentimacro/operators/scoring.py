@@ -20,6 +20,7 @@ from sentimacro.functions.text import is_missing, model_input
 from sentimacro.operators.ids import assign_ids
 
 BATCH_SIZE = 128
+DEFAULT_MODEL = "sentclf-base-v1"
 Scorer = Callable[[list[str]], list[list[tuple[str, float]]]]
 OUTPUT_SCHEMA = ("article_id long, probs array<struct<label:string,score:double>>, "
                  "error string")
@@ -91,6 +92,12 @@ def prepare_articles(raw: DataFrame, strict: bool = False) -> DataFrame:
     return both.withColumn("text", model_input("title", "content")).select(*cols)
 
 
+def dated_texts(raw: DataFrame) -> DataFrame:
+    """Place, date, title and model input text of every usable row; a row that landed twice counts once."""
+    rows = _usable(raw, False, "source_file", "row_no", "title", "content").dropDuplicates(["source_file", "row_no"])
+    return rows.select("source_file", "row_no", "news_date", "title", model_input("title", "content").alias("text"))
+
+
 def successful(outputs: DataFrame, model_id: str | None = None) -> DataFrame:
     ok = outputs.where(F.col("probs").isNotNull())
     return ok if model_id is None else ok.where(F.col("model_id") == model_id)
@@ -197,17 +204,18 @@ def _scoring_udf(factory: Callable[[], Scorer], batch_size: int, keep: tuple[str
 
 
 def score_articles(articles: DataFrame, factory: Callable[[], Scorer] = char_count_scorer,
-                   batch_size: int = BATCH_SIZE, keep: tuple[str, ...] = ()) -> DataFrame:
+                   batch_size: int = BATCH_SIZE, keep: tuple[str, ...] = (), dealt: bool = False) -> DataFrame:
     """Class probabilities, net score and top label for each article's text.
 
     A batch whose model call fails comes back as rows with null ``probs`` and
     the error text, so failures are recorded instead of stopping the run.
-    With ``batch_no`` among ``keep``, each batch is exactly one model call.
+    With ``batch_no`` among ``keep``, each batch is exactly one model call.  ``dealt`` says that the rows of
+    a batch stand together already.
     """
     kept = ", ".join(f"{c} {articles.schema[c].dataType.simpleString()}" for c in keep)
     schema = "article_id long, " + (kept + ", " if kept else "") + OUTPUT_SCHEMA.split(", ", 1)[1]
     rows = articles.select("article_id", *keep, "text")
-    if "batch_no" in keep:
+    if "batch_no" in keep and not dealt:
         rows = rows.repartition("batch_no").sortWithinPartitions("batch_no", "article_id")
     scored = rows.mapInPandas(
         _scoring_udf(factory, batch_size, tuple(keep)), schema)

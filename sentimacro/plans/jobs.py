@@ -12,12 +12,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentimacro.operators import access as acc
 from sentimacro.operators import ingest as ing
+from sentimacro.operators import scoring as sc
 from sentimacro.operators.dims import link_by_name
+from sentimacro.operators.timeseries import to_long
 from sentimacro.plans import ingest, macro
+from sentimacro.plans.news import headline_scorer
 from sentimacro.session import staged, work_folder
-from sentimacro.sources.files import append_rows, csv_round_trip, next_version
-from sentimacro.sources.tables import ROLES, Tables, read_table, stored_or_empty, table_path
+from sentimacro.sources.files import append_rows, csv_round_trip, land_news_files, read_or_empty, replace_table
+from sentimacro.sources.tables import HEADLINE_CODES, ROLES, SCHEMAS, Tables, stored_or_empty, table_path
+from sentimacro.streaming import scoring
 
 SOURCE_NAME = "kaggle"
 NEWS_GROUP = ["source_name", "region_id"]
@@ -25,9 +30,9 @@ GRANT = ["user_id", "role_id", "company_id", "region_id"]
 
 
 def copied_table(spark: SparkSession, root: str, store: str, name: str) -> DataFrame:
-    """The store's table, after copying that of ``root`` into a store that has none."""
+    """The store's table, after copying that of ``root``, if there is one, into a store that has none."""
     if stored_or_empty(spark, store, name).isEmpty():
-        append_rows(read_table(spark, root, name), table_path(store, name))
+        append_rows(stored_or_empty(spark, root, name), table_path(store, name))
     return stored_or_empty(spark, store, name)
 
 
@@ -117,6 +122,105 @@ def refresh_region_wide(spark: SparkSession, root: str, store: str | None = None
     return staged(macro.region_wide(Tables(spark, root, loaded)), "monthly-region-wide")
 
 
+def restore_series(wide: DataFrame, t: Tables, stored: DataFrame, codes: list[str]) -> DataFrame:
+    """Checked rows for the months of a wide table of series that ``stored`` lacks.
+
+    ``wide`` has ``agency_code``, ``month_date`` and a column for each of ``codes``; null cells are no values.
+    Fails if an agency or a code, even of an empty column, doesn't name exactly one stored row.
+    """
+    agencies, indicators = t("source_agencies", "agency_code", "agency_id"), t("indicators", "indicator_code", "indicator_id")
+    named = wide.sparkSession.createDataFrame([(code,) for code in codes], "indicator_code string")
+    unknown = []
+    for given, known, code in ((wide.select("agency_code"), agencies, "agency_code"),
+                               (named, indicators, "indicator_code")):
+        once = known.groupBy(code).count().where("count = 1")
+        unknown += [row[0] for row in given.distinct().join(once, code, "left_anti").orderBy(code).limit(100).collect()]
+    if unknown:
+        raise ing.LoadError(f"unknown codes: {', '.join(map(str, sorted(unknown, key=str)))}")
+    long = to_long(wide, ["agency_code", "month_date"], codes, "indicator_code", "indicator_value")
+    offered = long.join(agencies, "agency_code").join(indicators, "indicator_code")
+    new = ing.with_new_ids(ing.new_observations(offered, stored), stored, "record_id", ing.MACRO_KEY,
+                           "record_id").select(*ingest.MACRO_COLUMNS)
+    ingest.refuse_bad_rows(new, "monthly_macro_indicators", ing.MACRO_KEY, "record_id")
+    return new
+
+
+def restore_series_from_export(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Fill months that a store's series lack from the exported research file; returns the rows added."""
+    store = store or work_folder(spark, "series-store")
+    name = "monthly_macro_indicators"
+    wide = export_research_dataset(spark, root)
+    stored = copied_table(spark, root, store, name)
+    new = staged(restore_series(wide, Tables(spark, root), stored, HEADLINE_CODES), "restored-series")
+    append_rows(new, table_path(store, name))
+    return new
+
+
+def ingest_landed_news(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Take news files into stored news: land, quarantine, score, merge and append; returns the rows added.
+
+    The store keeps the raw rows (``raw_news``), files that lack columns (``refused_files``), rows left out
+    with their reasons (``quarantine``), and the scoring queue with all saved batches (``scoring``).
+    A run that was stopped goes on from what it finds there, and a second one adds nothing.
+    """
+    store = store or work_folder(spark, "ingest-store")
+    t = Tables(spark, root)
+    refused = land_news_files(spark.read.parquet(table_path(root, "news_files")), table_path(store, "raw_news"))
+    known = read_or_empty(spark, f"{store}/refused_files", refused.schema).select("source_file")
+    append_rows(refused.join(known, "source_file", "left_anti"), f"{store}/refused_files")
+
+    raw, place = stored_or_empty(spark, store, "raw_news"), ["source_file", "row_no"]
+    left_out = sc.quarantined_rows(raw)
+    held = read_or_empty(spark, f"{store}/quarantine", left_out.schema).select(*place)
+    append_rows(left_out.join(held, place, "left_anti"), f"{store}/quarantine")
+
+    # Every usable record gets a number of its own, which it keeps in later runs.
+    usable = sc.dated_texts(raw)
+    numbered = read_or_empty(spark, f"{store}/articles", usable.schema.add("record", "long"))
+    append_rows(ing.with_new_ids(usable.join(numbered.select(*place), place, "left_anti"), numbered,
+                                 "record", place, "record"), f"{store}/articles")
+    articles = spark.read.parquet(f"{store}/articles").withColumnRenamed("record", "article_id")
+    none = spark.createDataFrame([], SCHEMAS["model_outputs"])
+    saved = scoring.score_articles_by_queue(articles, none, f"{store}/scoring", headline_scorer(spark, root))
+
+    stored = copied_table(spark, root, store, "daily_news")
+    cache = ing.latest_checkpoints(saved).join(articles.select(
+        "article_id", F.col("news_date").alias("Date"), F.col("title").alias("Title"), *place), "article_id")
+    offered = ing.conform_news(cache).join(
+        articles.select(F.col("article_id").alias("source_article_id"), "row_no"), "source_article_id")
+    new = ing.with_new_ids(ing.new_articles(offered, stored), stored, "article_id",
+                           ["Date", "source_article_id"], "article_id")
+    rows = staged(ing.news_rows(new, ingest.region_for(t), SOURCE_NAME, *place), "ingested-news")
+    ingest.refuse_bad_rows(rows.select(*ingest.NEWS_COLUMNS), "daily_news", ["article_id"], "article_id")
+    append_rows(rows.select(*ingest.NEWS_COLUMNS), table_path(store, "daily_news"))
+    return rows
+
+
+def preview_access_changes(spark: SparkSession, root: str, ungranted: str = "all") -> DataFrame:
+    """Regions that active users would gain or lose if all valid grant requests were loaded.
+
+    Only users who would get a grant are looked at.
+    """
+    t = Tables(spark, root)
+    asked = load_grants(spark, root)
+    touched = asked.select("user_id").distinct()
+    users = t("users", "user_id", "username", "is_active").join(touched, "user_id", "left_semi")
+    columns = ["user_id", "role_id", "region_id"]
+    held = t("user_access", *columns).join(touched, "user_id", "left_semi")
+    regions = t("source_regions")
+
+    def seen(grants: DataFrame, when: str) -> DataFrame:
+        scope = acc.region_scope(users.select("user_id", "is_active"), grants, ungranted)
+        return acc.visible_regions(scope, regions).select("user_id", "region_id", F.lit(when).alias("seen"))
+
+    both = seen(held, "lost").unionByName(seen(held.unionByName(asked.select(*columns)), "gained"))
+    changed = both.groupBy("user_id", "region_id").agg(
+        F.min("seen").alias("change"), F.max("seen").alias("other")).where("change = other")
+    return (changed.join(users.select("user_id", "username"), "user_id")
+            .join(F.broadcast(regions.select("region_id", "region_code")), "region_id")
+            .select("user_id", "username", "region_id", "region_code", "change"))
+
+
 def load_assets(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Store arriving assets whose name and as-of date are new; returns the rows inserted.
 
@@ -164,16 +268,18 @@ def cache_rows(t: Tables) -> DataFrame:
     return ingest.checked_score_cache(t).select("article_id", "Date", "Title", "Sentiment_Score", "Label")
 
 
-def export_score_cache(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Write the score cache as CSV by rising date; returns what the files hold."""
+def export_score_cache(spark: SparkSession, root: str, folder: str | None = None,
+                       table: str = "score_cache_export") -> DataFrame:
+    """Write the score cache as CSV by rising date and show it as ``table``; returns what that holds."""
     rows = cache_rows(Tables(spark, root)).orderBy("Date", "article_id")
-    return csv_round_trip(rows, next_version(spark, folder or work_folder(spark, "score-export")))
+    return replace_table(rows, folder or work_folder(spark, "score-export"), table)
 
 
-def export_research_dataset(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Write the research dataset as CSV, months in order; returns what the files hold."""
+def export_research_dataset(spark: SparkSession, root: str, folder: str | None = None,
+                            table: str = "research_dataset_export") -> DataFrame:
+    """Write the research dataset as CSV, months in order, and show it as ``table``; returns what that holds."""
     rows = macro.research_dataset(spark, root).orderBy("agency_code", "month_date")
-    return csv_round_trip(rows, next_version(spark, folder or work_folder(spark, "research-export")))
+    return replace_table(rows, folder or work_folder(spark, "research-export"), table)
 
 
 # ---------------------------------------------------------------- the same results in SQL

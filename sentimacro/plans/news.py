@@ -13,11 +13,12 @@ from sentimacro.operators import headlines as hl
 from sentimacro.operators import news as nw
 from sentimacro.operators import scoring as sc
 from sentimacro.plans import sqltext as sq
-from sentimacro.session import work_folder
+from sentimacro.session import staged, work_folder
 from sentimacro.sources.files import append_rows, land_news_files
 from sentimacro.sources.tables import Tables, table_path
+from sentimacro.streaming import scoring
 
-DEFAULT_MODEL = "sentclf-base-v1"
+DEFAULT_MODEL = sc.DEFAULT_MODEL
 
 
 def prepare_news_for_scoring(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
@@ -96,51 +97,34 @@ def news_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return sc.quarantined_rows(Tables(spark, root)("raw_news"))
 
 
-def _next_batch(outputs: DataFrame) -> int:
-    top = outputs.agg(F.max("batch_no")).first()[0]
-    return 0 if top is None else int(top) + 1
-
-
-def _staged_pending(spark, raw_root: str, outputs: DataFrame, model_id: str) -> DataFrame:
-    prepared = prepare_news_for_scoring(spark, raw_root)
-    pending = sc.pending_work(prepared.select("article_id"), outputs, model_id)
-    texts = prepared.groupBy("article_id").agg(F.min("text").alias("text"))
-    work = pending.join(texts, "article_id").select("article_id", "text")
-    return sc.numbered_batches(work, _next_batch(outputs))
-
-
 def resume_news_scoring(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL,
-                        factory: Callable | None = None) -> DataFrame:
-    """Checkpoint rows a resumed run would add: pending articles scored in batches of 128."""
-    outputs = Tables(spark, root)("model_outputs")
-    staged = _staged_pending(spark, root, outputs, model_id)
-    factory = factory or headline_scorer(spark, root)
-    return sc.checkpoint_rows(sc.score_articles(staged, factory, keep=("batch_no",)), model_id)
+                        factory: Callable | None = None, folder: str | None = None,
+                        files: int = scoring.FILES_PER_SAVE) -> DataFrame:
+    """Score all prepared articles without a result, saving every batch; returns the saved rows.
+
+    ``folder`` keeps the queue and its results.  Given that of a run that was stopped, the job goes on
+    after its last saved batches.
+    """
+    return scoring.score_articles_by_queue(
+        prepare_news_for_scoring(spark, root), Tables(spark, root)("model_outputs"),
+        folder or work_folder(spark, "scoring"), factory or headline_scorer(spark, root), model_id, files)
 
 
 def run_resumable_scoring(spark: SparkSession, raw_root: str, store_root: str,
-                          model_id: str = DEFAULT_MODEL, factory: Callable | None = None,
-                          commits: int = 8) -> dict:
-    """Score pending articles and append checkpoints in at most ``commits`` appends.
-
-    Batches are dealt to the commits by a hash of their number, so each commit
-    keeps all tasks busy, and their number does not grow with the data.  A stopped run keeps
-    what it committed and the next one scores only what is still pending.
-    Failed batches are stored as rows with an error and retried next run.
+                          model_id: str = DEFAULT_MODEL, factory: Callable | None = None) -> dict:
+    """Score pending articles, then merge all saved batches into the store's ``model_outputs`` in one append.
+
+    Batches whose model call failed are merged as rows with an error and scored again next time.
     """
-    factory = factory or headline_scorer(spark, raw_root)
     path = table_path(store_root, "model_outputs")
     outputs = spark.read.parquet(path)
-    work = _staged_pending(spark, raw_root, outputs, model_id).withColumn(
-        "commit", F.pmod(F.xxhash64("batch_no"), F.lit(commits)).cast("int"))
-    folder = work_folder(spark, "scoring")
-    work.write.partitionBy("commit").parquet(folder)
-    staged = spark.read.schema(work.schema).parquet(folder)
-    counts = {row["commit"]: row["count"] for row in staged.groupBy("commit").count().collect()}
-    for commit in sorted(counts):
-        scored = sc.score_articles(staged.where(F.col("commit") == commit), factory, keep=("batch_no",))
-        append_rows(sc.checkpoint_rows(scored, model_id), path)
-    return {"articles": sum(counts.values()), "groups_written": len(counts)}
+    saved = scoring.score_articles_by_queue(
+        prepare_news_for_scoring(spark, raw_root), outputs, f"{store_root}/scoring",
+        factory or headline_scorer(spark, raw_root), model_id)
+    new = staged(saved.join(outputs.select("article_id", "batch_no", "model_id"),
+                            ["article_id", "batch_no", "model_id"], "left_anti").select(*outputs.columns), "merged-scores")
+    append_rows(new, path)
+    return {"articles": new.count()}
 
 
 def checkpoint_sentiment(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 from collections.abc import Iterable, Iterator
 
@@ -28,18 +29,33 @@ SCORE_CACHE_SCHEMA = T.StructType([
     T.StructField("Label", T.StringType())])
 
 
+#: A header, quoted line breaks and doubled quotes; an empty field is null and a quoted empty field is an
+#: empty string.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
+               "mode": "PERMISSIVE", "nullValue": "\u0000"}
+#: What else it takes to read back exactly what ``export_csv`` wrote.
+EXACT_OPTIONS = CSV_OPTIONS | {"lineSep": "\n", "maxCharsPerColumn": "-1", "ignoreLeadingWhiteSpace": "false",
+                               "ignoreTrailingWhiteSpace": "false"}
+
+
 def _csv(spark: SparkSession):
-    """CSV reader: header, quoted line breaks, doubled quotes; an empty field is null and a
-    quoted empty field is an empty string."""
-    return (spark.read.format("csv").option("header", True).option("multiLine", True)
-            .option("escape", '"').option("quote", '"').option("encoding", "UTF-8")
-            .option("mode", "PERMISSIVE").option("nullValue", "\u0000"))
+    return spark.read.format("csv").options(**CSV_OPTIONS)
 
 
 def _records(text: str) -> tuple[list[str], list[list[str]]]:
-    """Header and records of a CSV text; quoted line breaks stay as they are."""
+    """Header and records of a CSV text; quoted line breaks stay as they are.
+
+    Records end at a line feed, with or without a carriage return before it.  The reader would also end them
+    at a carriage return alone, so a character that the text lacks stands in for it.
+    """
     csv.field_size_limit(sys.maxsize)
-    rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row]
+    alone = re.compile("\r(?!\n)")
+    if alone.search(text):
+        other = next(c for c in map(chr, range(0xE000, 0x10FFFF)) if c not in text)
+        lines = io.StringIO(alone.sub(other, text), newline="")
+        rows = [[field.replace(other, "\r") for field in row] for row in csv.reader(lines) if row]
+    else:
+        rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row]
     return (rows[0], rows[1:]) if rows else ([], [])
 
 
@@ -164,15 +180,30 @@ def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
     text and a null.
     """
     export_csv(df, path)
-    return (_csv(df.sparkSession).schema(df.schema).option("lineSep", "\n")
-            .option("maxCharsPerColumn", -1).option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).load(path))
+    return df.sparkSession.read.format("csv").options(**EXACT_OPTIONS).schema(df.schema).load(path)
+
+
+def replace_table(df: DataFrame, folder: str, table: str) -> DataFrame:
+    """Write ``df`` as a new CSV version under ``folder`` and point the catalog's ``table`` to it.
+
+    The table moves in one step after all files are written.  Who reads it sees the
+    old export or the new one, never both, and a failed export changes nothing.  Old versions stay on disk.
+    """
+    spark = df.sparkSession
+    path = next_version(spark, folder)
+    rows = csv_round_trip(df, path)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    else:
+        spark.catalog.createTable(table, path, "csv", rows.schema, **EXACT_OPTIONS)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def next_version(spark: SparkSession, folder: str) -> str:
     """Path of the next export under ``folder``: ``version=1``, ``version=2`` and so on.
 
-    The newest version replaces the others for readers, and nothing is deleted.
+    Nothing is deleted; ``replace_table`` shows readers the newest version alone.
     """
     try:
         files = spark.read.format("binaryFile").load(folder)
@@ -184,6 +215,16 @@ def next_version(spark: SparkSession, folder: str) -> str:
     return f"{folder}/version={int(last or 0) + 1}"
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Parquet rows under ``path``; a folder that was never written has none."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows to a Parquet table folder in one write job."""
     df.write.mode("append").parquet(path)

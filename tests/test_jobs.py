@@ -7,11 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import spark_rows
-from sentimacro.operators.ingest import LoadError
+from sentimacro.functions.text import title_key
+from sentimacro.operators import access as acc
+from sentimacro.operators import scoring as sc
+from sentimacro.operators.ingest import LoadError, stored_title_keys
 from sentimacro.plans import ingest, jobs, macro, research
 from sentimacro.session import work_folder
-from sentimacro.sources.files import csv_round_trip, next_version
-from sentimacro.sources.tables import table_path
+from sentimacro.sources.files import csv_round_trip, next_version, replace_table
+from sentimacro.sources.tables import SCHEMAS, Tables, table_path
+from sentimacro.streaming import scoring
 
 
 def total(df, *names):
@@ -73,6 +77,90 @@ def test_csv_keeps_every_text(spark):
         assert {r.id: r.text for r in csv_round_trip(df, path).collect()} == dict(enumerate(texts))
 
 
+def test_a_second_export_replaces_the_first(spark):
+    folder, table = work_folder(spark, "test-export"), "test_export"
+    for rows in ([(1, "old"), (2, "old")], [(3, "new")]):
+        df = spark.createDataFrame(rows, "id long, text string")
+        assert spark_rows(replace_table(df, folder, table))[1] == rows
+    assert spark.table(table).collect() == [(3, "new")]
+
+
+def test_stopped_scoring_goes_on_from_its_saved_batches(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "BATCHES_PER_FILE", 1)
+    folder = work_folder(spark, "test-scoring")
+    articles = spark.range(1000).selectExpr("id as article_id", "if(id = 999, 'stop', 'go on') as text")
+    nothing = spark.createDataFrame([], SCHEMAS["model_outputs"])
+
+    def scorer(stops):
+        def score(texts):
+            if stops and "stop" in texts:
+                raise SystemExit("stopped by the test")
+            return [[("positive", 1.0)] for _ in texts]
+        return lambda: score
+
+    with pytest.raises(Exception, match="stopped by the test|terminated"):
+        scoring.score_articles_by_queue(articles, nothing, folder, scorer(True), files=1)
+    before = {tuple(r) for r in scoring.saved_batches(spark, folder).select("article_id", "scored_at").collect()}
+    assert 0 < len(before) < 1000 and len(before) % 128 in (0, 1000 % 128)
+    after = scoring.score_articles_by_queue(articles, nothing, folder, scorer(False), files=1)
+    rows = [tuple(r) for r in after.select("article_id", "scored_at").collect()]
+    assert sorted(r[0] for r in rows) == list(range(1000)) and before < set(rows)
+    assert scoring.score_articles_by_queue(articles, nothing, folder, scorer(True)).count() == 1000
+
+
+def test_restored_series_fill_missing_months(spark, root):
+    store = work_folder(spark, "test-store")
+    added = jobs.restore_series_from_export(spark, root, store)
+    stored = spark.read.parquet(table_path(root, "monthly_macro_indicators"))
+    assert added.join(stored, ["month_date", "agency_id", "indicator_id"]).isEmpty()
+    assert jobs.restore_series_from_export(spark, root, store).isEmpty()
+    # A small made-up export over a store that lacks one of its months.
+    t = Tables(spark, root)
+    wide = spark.createDataFrame([("USMACRO", dt.date(1990, 1, 1), 1.5, None), ("EUSTATS", dt.date(1990, 1, 1), None, 0.1)],
+                                 "agency_code string, month_date date, INDPRO double, UNRATE double")
+    rows = jobs.restore_series(wide, t, stored, ["UNRATE", "INDPRO"]).collect()
+    assert {(r.agency_id, r.indicator_id, r.indicator_value) for r in rows} == {(1, 4, 1.5), (2, 2, 0.1)}
+    with pytest.raises(LoadError, match="unknown codes: LOST, NOWHERE"):
+        jobs.restore_series(wide.selectExpr("'NOWHERE' agency_code", "month_date", "INDPRO", "UNRATE LOST"),
+                            t, stored, ["INDPRO", "LOST"])
+
+
+def test_landed_news_is_stored_once(spark, root):
+    store = work_folder(spark, "test-store")
+    added = jobs.ingest_landed_news(spark, root, store)
+    usable = sc.dated_texts(spark.read.parquet(table_path(store, "raw_news")))
+    titles = stored_title_keys(spark.read.parquet(table_path(root, "daily_news")))
+    want = usable.withColumn("_key", title_key(F.substring("title", 1, 500))).join(titles, "_key", "left_anti")
+    place = ["source_file", "row_no"]
+    assert added.count() == want.count() == want.join(added, place, "left_semi").count() > 0
+    assert added.where("""sentiment_label = 'positive' and sentiment_score < 0
+                          or sentiment_label = 'negative' and sentiment_score > 0 or region_id is null""").isEmpty()
+    assert added.select("article_id").distinct().count() == added.count()
+    assert spark.read.parquet(f"{store}/quarantine").count() + usable.count() == \
+        spark.read.parquet(table_path(store, "raw_news")).count()
+    assert spark.read.parquet(f"{store}/refused_files").where("size(missing) = 0").isEmpty()
+    assert jobs.ingest_landed_news(spark, root, store).isEmpty()
+
+
+def test_access_preview_matches_full_scopes(spark, root):
+    t = Tables(spark, root)
+    asked = jobs.load_grants(spark, root)
+    scope = lambda grants: {tuple(r) for r in acc.visible_regions(
+        acc.region_scope(t("users"), grants), t("source_regions")).select("user_id", "region_id").collect()}
+    columns = ["user_id", "role_id", "region_id"]
+    before = scope(t("user_access", *columns))
+    after = scope(t("user_access", *columns).unionByName(asked.select(*columns)))
+    got = {(r.user_id, r.region_id, r.change) for r in jobs.preview_access_changes(spark, root).collect()}
+    assert got == {(*pair, "gained") for pair in after - before} | {(*pair, "lost") for pair in before - after}
+
+
+def test_first_load_without_any_stored_table(spark, root):
+    given = work_folder(spark, "test-root")
+    for name in ("series_observations", "source_agencies", "indicators"):
+        spark.read.parquet(table_path(root, name)).write.parquet(table_path(given, name))
+    assert total(jobs.load_series(spark, given), "stored_before", "new_rows")[0] == 0
+
+
 def test_exports_hold_the_rows_of_their_queries(spark, root):
     assert spark_rows(jobs.export_score_cache(spark, root)) == spark_rows(ingest.assemble_score_cache(spark, root))
     assert spark_rows(jobs.export_research_dataset(spark, root)) == spark_rows(macro.research_dataset(spark, root))

@@ -89,7 +89,7 @@ def test_pending_and_resume(spark, root):
     pending = news.pending_scoring_work(spark, root).count()
     would = news.resume_news_scoring(spark, root)
     assert would.select("article_id").distinct().count() == pending
-    report = news.run_resumable_scoring(spark, root, store, commits=2)
+    report = news.run_resumable_scoring(spark, root, store)
     assert report["articles"] == pending
     again = news.run_resumable_scoring(spark, root, store)
     assert again["articles"] == 0

@@ -106,3 +106,9 @@ def test_checkpoints_need_files(spark):
     _write(empty, "notes.csv", "article_id,Date,Title,Sentiment_Score,Label\n8,2020-02-03,T,0,x\n")
     rows = files.read_checkpoints(spark, empty).collect()
     assert [(r.article_id, r.Date) for r in rows] == [(7, dt.date(2020, 2, 3))]
+
+
+def test_records_end_at_line_feeds_only(spark):
+    text = 'Title,Time,Content\r\na\rb,1/2/2020,"x\ry\r\nz"\r\nc,2/2/2020,d\n'
+    rows = files.parse_news_files(spark.createDataFrame([("f", text)], "source_file string, file_text string")).collect()
+    assert [(r.row_no, r.title, r.content) for r in rows] == [(1, "a\rb", "x\ry\r\nz"), (2, "c", "d")]
