@@ -36,9 +36,9 @@ CLEAR = {"assign": (re.compile(_NAMED), 2, 12),
          "access": (re.compile("AKIA[A-Z0-9]+"), 0, 18),
          "hex": (re.compile("[0-9a-f]{16,}"), 0, 16)}
 _NAME = r"""["']?\x20*[:=]\x20*["']?"""
-#: Weak kinds by role.  A secret mixes digits with letters of both cases.
-WEAK = {"secret": re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[^A-Z\s]*[A-Z])"
-                             r"(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_=-]{20,}(?![A-Za-z0-9+/_=-])"),
+#: Weak kinds by role.  A secret mixes digits with letters of both cases; all looks ahead end with the token.
+WEAK = {"secret": re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])"
+                             r"(?=[A-Z0-9+/_=-]*[a-z])[A-Za-z0-9+/_=-]{20,}(?![A-Za-z0-9+/_=-])"),
         "identifier": re.compile(_either_case("(?:user(?:name)?|login|client_id|account)") + _NAME
                                  + r"[A-Za-z0-9_.@-]{3,}"),
         "endpoint": re.compile(r"[a-z][a-z0-9+]{1,15}://[^\s\"'<>]+|"

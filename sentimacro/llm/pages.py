@@ -25,9 +25,11 @@ WINDOW = 3
 #: Text surges where a stretch of lines holds this share of the longest stretch's characters.
 SURGE_SHARE = 0.2
 
+#: A comment, a declaration, or a tag.  In a tag a quote opens a value only right after an equals sign.
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|"
-                    r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+                    r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_CLASSES = re.compile(r"""\b(?:class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 #: Elements whose content is code or data, read up to their own end tag.
@@ -53,13 +55,17 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element and all it holds lies outside the article's own text."""
+    """Whether an element and all it holds lies outside the article's own text.
+
+    Inside an article only a whole class or role name counts: ``related-work`` and a heading's id are content.
+    """
     if tag in ASIDE or (tag == "header" and not in_article):
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    names = " ".join(filter(None, (x for m in _NAMES.findall(attributes) for x in m)))
-    words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())
+    found = (_CLASSES if in_article else _NAMES).findall(attributes)
+    names = " ".join(filter(None, (x for m in found for x in m)))
+    words = names.lower().split() if in_article else re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())
     return not ASIDE_NAMES.isdisjoint(words) or bool(_HIDDEN.search(attributes))
 
 
@@ -87,11 +93,15 @@ def page_lines(html: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int]]
         if parts and not depth:
             lines.extend([("", False)] * WINDOW)
 
-    while match := _TOKEN.search(html, at):
+    # No tag ends after the last bracket, so none is looked for there.
+    last = html.rfind(">") + 1
+    while match := _TOKEN.search(html, at, last):
         if not skipped:
             inline.append(html[at:match.start()])
         at = match.end()
         if not match[2]:
+            if match[0].startswith("<!--") and not match[0].endswith("-->"):
+                at = len(html)
             continue
         closing, tag = bool(match[1]), match[2].lower()
         if skipped:
@@ -136,7 +146,7 @@ def page_lines(html: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int]]
                 opened.append((tag, len(lines)))
                 unclosed[tag] += 1
     if not skipped:
-        inline.append(html[at:])
+        inline.append(html[at:].partition("<!--")[0])
     end_block(False)
     parts += [(start, len(lines)) for _, start in opened]
     return lines, parts, min(headings)[1] if headings else None
