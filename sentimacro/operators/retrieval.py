@@ -62,19 +62,28 @@ def top_n(df: DataFrame, order: list, n: int = 5, tail: bool = False) -> DataFra
     return df.orderBy(*flipped).limit(n).orderBy(*order)
 
 
-def page_of(slice_: DataFrame, order: list, page: int = 1, size: int = 20) -> DataFrame:
-    """One page of an ordered slice with its position, total rows and total pages."""
+def page_of(slice_: DataFrame, order: list, page: int = 1, size: int = 20, day: str = "news_date") -> DataFrame:
+    """One page of an ordered slice with its position, total rows and total pages.
+
+    ``order`` starts with the non-null ``day``, newest first.  Rows are counted per day, and only the
+    days that hold the page are sorted, so a late page costs no more than the first.
+    """
     if page < 1 or size < 1:
         raise ValueError("page and size must be positive")
-    total = slice_.count()
-    pages = max(1, math.ceil(total / size))
     first = (page - 1) * size
-    rows = slice_.orderBy(*order).offset(first).limit(size)
-    w = Window.orderBy(*order)
+    # One row per day: the window runs over the calendar, never over the slice.
+    newer = Window.orderBy(F.desc(day)).rowsBetween(Window.unboundedPreceding, -1)
+    days = slice_.groupBy(day).agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "before", F.coalesce(F.sum("n").over(newer), F.lit(0)))
+    holds = (F.col("before") < first + size) & (F.col("before") + F.col("n") > first)
+    found = days.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.min(F.when(holds, F.col("before"))).alias("before"),
+                     F.min(F.when(holds, F.col(day))).alias("oldest"), F.max(F.when(holds, F.col(day))).alias("newest")).first()
+    inside = slice_.where(F.col(day).between(F.lit(found.oldest), F.lit(found.newest)))
+    rows = inside.orderBy(*order).offset(first - found.before if found.oldest else 0).limit(size)
     return rows.select(*slice_.columns,
-                       (F.row_number().over(w) + F.lit(first)).cast("long").alias("position"),
-                       F.lit(total).cast("long").alias("total_rows"),
-                       F.lit(pages).cast("long").alias("total_pages"))
+                       (F.row_number().over(Window.orderBy(*order)) + F.lit(first)).cast("long").alias("position"),
+                       F.lit(found.total).cast("long").alias("total_rows"),
+                       F.lit(max(1, math.ceil(found.total / size))).cast("long").alias("total_pages"))
 
 
 def pointer_check(news: DataFrame, raw: DataFrame, lake_root: str = "lake/") -> DataFrame:

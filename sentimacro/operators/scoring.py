@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentimacro.functions.dates import parse_day_first, parse_day_first_strict
@@ -47,7 +47,7 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", reject_reason(raw)).where(F.col("reason").isNotNull())
 
 
-def _usable(raw: DataFrame, strict: bool, *columns: str) -> DataFrame:
+def _usable(raw: DataFrame, strict: bool, *columns: str | Column) -> DataFrame:
     """Rows with title, body and a readable date, as ``news_date`` and the given columns."""
     missing = [c for c in ("title", "time_text", "content") if c not in raw.columns]
     if missing:
@@ -82,14 +82,16 @@ def prepare_articles(raw: DataFrame, strict: bool = False) -> DataFrame:
     in order of date, file and row number.
     """
     cols = ["article_id", "news_date", "title", "text"]
-    rows = _usable(raw, strict, "article_id", "source_file", "row_no", "title", "content")
+    # Bodies are cut to the model's input where they are read, and never shuffled whole.
+    rows = _usable(raw, strict, "article_id", "source_file", "row_no", "title",
+                   model_input("title", "content").alias("text"))
     with_id = rows.where("article_id is not null")
     # A file row that landed twice has two numbers and one text.
-    texts = (rows.where("article_id is null").select("source_file", "row_no", "title", "content")
+    texts = (rows.where("article_id is null").select("source_file", "row_no", "title", "text")
              .dropDuplicates(["source_file", "row_no"]))
     without = _new_numbers(raw, strict).join(texts, ["source_file", "row_no"])
     both = with_id.unionByName(without.select(*with_id.columns))
-    return both.withColumn("text", model_input("title", "content")).select(*cols)
+    return both.select(*cols)
 
 
 def dated_texts(raw: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from sentimacro.operators import access as acc
 from sentimacro.operators import retrieval as rt
 from sentimacro.operators.news import monthly_sentiment
 from sentimacro.plans.access import VISIBLE_REGIONS_SQL
-from sentimacro.plans.macro import MONTHLY_REGION_WIDE_SQL, between_dates, monthly_region_wide
+from sentimacro.plans.macro import MONTHLY_REGION_WIDE_SQL, between_dates, region_wide
 from sentimacro.sources.tables import Tables
 
 DEFAULT_FILE = "lake/raw/news/us_headlines_default.csv"
@@ -33,14 +33,30 @@ def _check_range(start, end):
         raise ValueError(f"start {start} is after end {end}")
 
 
+def chosen_tables(t: Tables, chosen: DataFrame, start: dt.date, end: dt.date) -> Tables:
+    """Tables cut to the chosen regions, up to ``end``, before anything is computed from them.
+
+    A series keeps its months before ``start``, as the first month's change needs the one before it.
+    """
+    # At most the fixed region catalog.
+    regions = F.broadcast(chosen.select("region_id").distinct())
+    agencies = t("source_agencies").join(regions, "region_id", "left_semi")
+    return Tables(t.spark, t.root, {
+        "source_regions": t("source_regions").join(regions, "region_id", "left_semi"),
+        "source_agencies": agencies,
+        "monthly_macro_indicators": t("monthly_macro_indicators").where(F.col("month_date") <= F.lit(end))
+        .join(agencies.select("agency_id"), "agency_id", "left_semi"),
+        "daily_news": t("daily_news").where(F.col("news_date").between(F.lit(start), F.last_day(F.lit(end))))
+        .join(regions, "region_id", "left_semi")})
+
+
 def dashboard_monthly_rows(spark: SparkSession, root: str, user_id: int = 1, start=START,
                            end=END, choice: str = "Global") -> DataFrame:
     """Monthly regional rows for one user, range and region choice, by month and region name."""
     _check_range(start, end)
     chosen = rt.choose_regions(user_visible_regions(spark, root, user_id), choice)
-    wide = between_dates(monthly_region_wide(spark, root), "month_date", start, end)
-    return (wide.join(chosen.select("region_id").distinct(), "region_id", "left_semi")
-            .orderBy("month_date", "region_name", "region_id").select(*wide.columns))
+    wide = region_wide(chosen_tables(Tables(spark, root), chosen, start, end))
+    return between_dates(wide, "month_date", start, end).orderBy("month_date", "region_name", "region_id")
 
 
 def dashboard_news_rows(spark: SparkSession, root: str, user_id: int = 1, start=START,

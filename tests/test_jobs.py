@@ -209,3 +209,19 @@ def test_forecast_beats_the_last_value_and_never_looks_ahead(spark, root):
     early = F.col("month_date") <= F.lit(day)
     assert spark_rows(research.inflation_forecast(spark, changed).where(early).select(*columns)) == \
         spark_rows(got.where(early).select(*columns))
+
+
+def test_value_history(spark, same_as_sql, root):
+    """A made-up month: 5 is fetched first, then nothing, 6, 5 again, and an earlier day's value that never counts."""
+    day = lambda d: dt.datetime(2024, 1, d)
+    rows = [("s", dt.date(2020, 1, 31), value, day(d)) for d, value in ((1, 5.0), (2, None), (3, 6.0), (4, 6.0), (5, 5.0))]
+    rows += [rows[0], ("s", dt.date(2020, 1, 2), 9.0, day(6))]
+    obs = spark.createDataFrame(rows, "series_code string, obs_date date, value double, fetched_at timestamp")
+    got = research.value_history(obs, ["series_code"]).orderBy("known_from").collect()
+    assert [(r.value, r.known_from.day, r.known_until and r.known_until.day) for r in got] == [
+        (5.0, 1, 3), (6.0, 3, 5), (5.0, 5, None)]
+    assert same_as_sql(research.series_vintages(spark, root), research.SERIES_VINTAGES_SQL) > 0
+
+
+def test_asset_inflation_impact(spark, same_as_sql, root):
+    assert same_as_sql(research.asset_inflation_impact(spark, root), research.ASSET_INFLATION_IMPACT_SQL) > 0

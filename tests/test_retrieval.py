@@ -10,9 +10,11 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from sentimacro.operators import retrieval as rt
-from sentimacro.plans import retrieval
+from sentimacro.plans import macro, retrieval
 from sentimacro.sources.tables import table_path
 
+from conftest import spark_rows
+
 D = dt.date
 NEWS = ("article_id long, news_date date, title string, source_name string, region_id long, "
         "sentiment_score double, sentiment_label string, lake_pointer_url string")
@@ -137,3 +139,25 @@ def test_dashboard_rows_for_one_user(spark, root):
     assert [r.article_id for r in page] == [r.article_id for r in news[:20]]
     inactive = spark.read.parquet(table_path(root, "users")).where("not is_active").first().user_id
     assert retrieval.dashboard_news_rows(spark, root, user_id=inactive).count() == 0
+
+
+def test_region_choice_stands_below_the_change_window(spark, root):
+    """Only the chosen region's series enter the window, and a mid-range start keeps its first change."""
+    rows = retrieval.dashboard_monthly_rows(spark, root, 1, dt.date(2015, 3, 1), dt.date(2016, 2, 15))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    windows = [i for i, line in enumerate(lines) if "Window" in line]
+    assert windows and any("LeftSemi" in line for line in lines[windows[-1]:])
+    wide = macro.monthly_region_wide(spark, root).where("month_date between '2015-03-01' and '2016-02-15'")
+    seen = retrieval.user_visible_regions(spark, root, 1).select("region_id")
+    assert spark_rows(rows) == spark_rows(wide.join(seen, "region_id", "left_semi").select(*rows.columns))
+    ordered = [(r.month_date, r.region_name) for r in rows.collect()]
+    assert ordered == sorted(ordered)
+
+
+def test_late_pages(spark):
+    news = spark.range(95).selectExpr("date_add(date'2020-01-01', cast(id div 30 as int)) news_date", "id article_id")
+    found = [rt.page_of(news, rt.news_order(), page, 10).collect() for page in range(1, 12)]
+    assert [r.article_id for rows in found for r in rows] == list(range(94, -1, -1))
+    assert [r.position for rows in found for r in rows] == list(range(1, 96))
+    assert found[4][0].total_rows == 95 and found[4][0].total_pages == 10
