@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from sentimacro.operators import scoring as sc
 from sentimacro.plans import access, ingest, macro, news, quality, retrieval
 
 PLANS = [
@@ -25,7 +26,15 @@ PLANS = [
     retrieval.dashboard_news_rows, retrieval.article_content, retrieval.allowed_article_pointers,
     retrieval.sentiment_trend,
 ]
-SCORING = [news.score_news_sentiment, news.resume_news_scoring]
+
+
+def queued_scoring(spark, root):
+    """What the scoring queue does with each file of batches."""
+    batches = news.prepare_news_for_scoring(spark, root).selectExpr("article_id", "text", "article_id div 128 batch_no")
+    return sc.score_articles(batches, keep=("batch_no",), dealt=True)
+
+
+SCORING = [news.score_news_sentiment, queued_scoring]
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "FlatMapCoGroupsInPandas", "PythonUDF"]
 
