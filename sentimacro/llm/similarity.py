@@ -187,38 +187,56 @@ def _signatures(sets: DataFrame, percent: int) -> DataFrame:
     return cut.select("key", F.explode(entries).alias("sig"))
 
 
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges of ``counts`` steps from ``starts``, one range after the other."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
 def link_sets(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets which are similar directly or through others.
 
-    Each set is compared only with those that nothing has reached yet, so a group of copies costs
-    little more than one comparison each.
+    Similar sets share one of their rarest tokens, so each set is compared with those alone that it
+    meets in an index of these.  What a comparison has reached leaves the index, so a group of
+    copies costs little more than one comparison each.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
-    vocabulary, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    cuts = np.concatenate([[0], np.cumsum(sizes)])
-    marks = np.zeros(len(vocabulary), bool)
-    links, waiting, queue = [], np.arange(len(sets)), []
-    pool, starts = flat, cuts[:-1]
-    while len(waiting):
+    cuts = np.cumsum(sizes) - sizes
+    _, flat, frequency = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(frequency), np.int64)
+    rank[np.argsort(frequency, kind="stable")] = np.arange(len(frequency))
+    # Each set's tokens by rising frequency.
+    flat = np.sort(np.repeat(np.arange(len(sets)), sizes) * len(rank) + rank[flat]) % len(rank)
+    heads = sizes + percent * sizes // -100 + 1
+    marks, waiting = np.zeros(len(rank), bool), np.ones(len(sets), bool)
+    links, queue, left, indexed, seed = [], [], len(sets), 2 * len(sets) + 1, 0
+    while left:
+        if 2 * left < indexed:
+            rows, indexed = np.flatnonzero(waiting), left
+            tokens = flat[_ranges(cuts[rows], heads[rows])]
+            order = np.argsort(tokens, kind="stable")
+            holders = np.repeat(rows, heads[rows])[order]
+            begins = np.searchsorted(tokens[order], np.arange(len(rank) + 1))
         if queue:
             at = queue.pop()
         else:
-            at, keep = waiting[0], np.arange(len(waiting)) > 0
-            pool, starts, waiting = pool[sizes[at]:], starts[1:] - sizes[at], waiting[1:]
-            if not len(waiting):
-                break
-        own = flat[cuts[at]:cuts[at + 1]]
-        marks[own] = True
-        both = np.add.reduceat(marks[pool], starts, dtype=np.int64)
-        marks[own] = False
-        near = 100 * both >= percent * (sizes[at] + sizes[waiting] - both)
-        if near.any():
-            links += [(int(keys[at]), int(keys[i])) for i in waiting[near]]
-            queue += waiting[near].tolist()
-            keep = ~near
-            pool = pool[np.repeat(keep, sizes[waiting])]
-            waiting = waiting[keep]
-            starts = np.cumsum(sizes[waiting]) - sizes[waiting]
+            while not waiting[seed]:
+                seed += 1
+            at, left = seed, left - 1
+            waiting[at] = False
+        rare = flat[cuts[at]:cuts[at] + heads[at]]
+        met = holders[_ranges(begins[rare], begins[rare + 1] - begins[rare])]
+        met = np.unique(met[waiting[met]])
+        if not len(met):
+            continue
+        marks[flat[cuts[at]:cuts[at] + sizes[at]]] = True
+        both = np.add.reduceat(marks[flat[_ranges(cuts[met], sizes[met])]],
+                               np.cumsum(sizes[met]) - sizes[met], dtype=np.int64)
+        marks[flat[cuts[at]:cuts[at] + sizes[at]]] = False
+        near = met[100 * both >= percent * (sizes[at] + sizes[met] - both)]
+        links += [(int(keys[at]), int(keys[i])) for i in near]
+        queue += near.tolist()
+        waiting[near] = False
+        left -= len(near)
     return links
 
 
