@@ -1,28 +1,26 @@
 """File sources and sinks: landed news CSV, score caches, checkpoints and appends.
 
 CSV readers use explicit schemas (no inference pass), multi-line records and
-doubled-quote escapes.  Multi-line CSV cannot be split inside a file, so
-landed files are meant to be converted to Parquet once (``land_raw_news``)
-and read from Parquet afterwards.
+doubled-quote escapes.  Landed news files are split among tasks (``split_csv``); ``land_raw_news``
+converts them to Parquet once, for scans that read few columns.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import re
-import sys
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentimacro.functions.dates import parse_day_first
+from sentimacro.sources.split_csv import csv_rows, read_split_csv
 
 RAW_NEWS_REQUIRED = ["Title", "Time", "Content"]
+#: Columns of raw news and the header names of their fields.
+NEWS_FIELDS = {"title": "Title", "tag": "Tag", "time_text": "Time", "content": "Content"}
 SCORE_CACHE_SCHEMA = T.StructType([
     T.StructField("article_id", T.LongType()), T.StructField("Date", T.StringType()),
     T.StructField("Title", T.StringType()), T.StructField("Sentiment_Score", T.DoubleType()),
@@ -43,19 +41,8 @@ def _csv(spark: SparkSession):
 
 
 def _records(text: str) -> tuple[list[str], list[list[str]]]:
-    """Header and records of a CSV text; quoted line breaks stay as they are.
-
-    Records end at a line feed, with or without a carriage return before it.  The reader would also end them
-    at a carriage return alone, so a character that the text lacks stands in for it.
-    """
-    csv.field_size_limit(sys.maxsize)
-    alone = re.compile("\r(?!\n)")
-    if alone.search(text):
-        other = next(c for c in map(chr, range(0xE000, 0x10FFFF)) if c not in text)
-        lines = io.StringIO(alone.sub(other, text), newline="")
-        rows = [[field.replace(other, "\r") for field in row] for row in csv.reader(lines) if row]
-    else:
-        rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row]
+    """Header and records of a CSV text."""
+    rows = csv_rows(text)
     return (rows[0], rows[1:]) if rows else ([], [])
 
 
@@ -67,7 +54,6 @@ def parse_news_files(news_files: DataFrame) -> DataFrame:
     numbered from 1 per file.  Files without a required column give no rows; see
     ``refused_news_files``.
     """
-    names = {"title": "Title", "tag": "Tag", "time_text": "Time", "content": "Content"}
 
     def parse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -75,7 +61,7 @@ def parse_news_files(news_files: DataFrame) -> DataFrame:
                 header, records = _records(text or "")
                 if not records or any(c not in header for c in RAW_NEWS_REQUIRED):
                     continue
-                place = {c: header.index(c) for c in (*names.values(), "article_id") if c in header}
+                place = {c: header.index(c) for c in (*NEWS_FIELDS.values(), "article_id") if c in header}
 
                 def column(name: str) -> list[str | None]:
                     at = place.get(name, len(header))
@@ -83,7 +69,7 @@ def parse_news_files(news_files: DataFrame) -> DataFrame:
 
                 yield pd.DataFrame({"source_file": path, "row_no": range(1, len(records) + 1),
                                     "article_id": column("article_id")}
-                                   | {own: column(name) for own, name in names.items()})
+                                   | {own: column(name) for own, name in NEWS_FIELDS.items()})
 
     rows = news_files.select("source_file", "file_text").mapInPandas(
         parse, "source_file string, row_no long, article_id string, title string, tag string, "
@@ -104,22 +90,25 @@ def refused_news_files(news_files: DataFrame) -> DataFrame:
             .mapInPandas(check, "source_file string, missing array<string>").where(F.size("missing") > 0))
 
 
-def read_news_files(spark: SparkSession, path: str) -> DataFrame:
-    """Files under ``path`` as (source_file, file_text) rows."""
-    return (spark.read.text(path, wholetext=True)
-            .select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("file_text")))
-
-
 def read_raw_news(spark: SparkSession, path: str) -> DataFrame:
     """Landed news CSV files as ``raw_news`` rows; fails if any lacks a required column.
 
-    Files in one folder may have different headers.
+    Files in one folder may have different headers.  Many tasks share a large file.  A file without
+    text has no rows.
     """
-    news_files = read_news_files(spark, path)
-    refused = refused_news_files(news_files).first()
+    records, headers = read_split_csv(spark, path)
+    missing = F.array_except(F.array(*map(F.lit, RAW_NEWS_REQUIRED)), "header")
+    refused = headers.select("source_file", missing.alias("missing")).where(F.size("missing") > 0).first()
     if refused is not None:
         raise ValueError(f"{refused.source_file} lacks required columns: {', '.join(refused.missing)}")
-    return parse_news_files(news_files)
+
+    def field(name: str) -> Column:
+        return F.nullif(F.get("fields", (F.array_position("header", name) - 1).cast("int")), F.lit(""))
+
+    # One header per file.
+    return records.join(F.broadcast(headers), "source_file").select(
+        "source_file", "row_no", field("article_id").try_cast("bigint").alias("article_id"),
+        *(field(name).alias(own) for own, name in NEWS_FIELDS.items()))
 
 
 def land_news_files(news_files: DataFrame, out_path: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from sentimacro.plans import ingest, macro
 from sentimacro.sources import files
@@ -112,3 +113,28 @@ def test_records_end_at_line_feeds_only(spark):
     text = 'Title,Time,Content\r\na\rb,1/2/2020,"x\ry\r\nz"\r\nc,2/2/2020,d\n'
     rows = files.parse_news_files(spark.createDataFrame([("f", text)], "source_file string, file_text string")).collect()
     assert [(r.row_no, r.title, r.content) for r in rows] == [(1, "a\rb", "x\ry\r\nz"), (2, "c", "d")]
+
+
+@pytest.mark.parametrize("size", [40, 300, 100_000_000])
+def test_split_files_give_the_same_rows(spark, root, size):
+    """However small the splits, rows are those of parsing each file whole."""
+    folder = tempfile.mkdtemp(prefix="split-")
+    # Made-up headlines and bodies for the test.
+    odd = ['Title,Time,Content\n', 'a "b,1/2/2020,"x\n,""y"",\n\n\nz"\r\n', '\r\n', 'c,"",q"q"\n', '"d"e"f,2,"\n"\n', '"g,\n'] * 9
+    texts = {"odd.csv": "".join(odd) + "end", "open.csv": 'Content,Time,Title\r\n"never\nclosed, ""at\nall'}
+    for row in spark.read.parquet(os.path.join(root, "news_files.parquet")).limit(3).collect():
+        if "Title" in row.file_text and "Time" in row.file_text and "Content" in row.file_text.split("\n")[0]:
+            texts[f"{len(texts)}.csv"] = row.file_text[:6000]
+    assert len(texts) > 2
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        got = files.read_raw_news(spark, folder).withColumn("source_file", F.element_at(F.split("source_file", "/"), -1))
+        rows = spark_rows(got)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    whole = spark.createDataFrame(list(texts.items()), "source_file string, file_text string")
+    assert rows == spark_rows(files.parse_news_files(whole))
