@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,8 +108,41 @@ def load_news(spark: SparkSession, root: str, store: str | None = None) -> DataF
                         stored_or_empty(spark, store, "daily_news"))
 
 
+def last_ids(t: Tables) -> tuple[int, int]:
+    """The greatest ids of stored series values and of stored news; loads only give greater ones."""
+    return tuple(t(name, key).agg(F.max(key)).first()[0] or 0
+                 for name, key in (("monthly_macro_indicators", "record_id"), ("daily_news", "article_id")))
+
+
+def update_region_wide(t: Tables, folder: str) -> DataFrame:
+    """Save a new version of the monthly regional table under ``folder`` and return it.
+
+    Every version notes the last ids that it covers.  The next one keeps its rows and computes only
+    those again that depend on later ids, also if the run that loaded these was stopped.  The tables of regions,
+    agencies and indicators are taken as unchanged; start a new folder when they change.
+    """
+    spark, marks = t.spark, ["version", "record_id", "article_id"]
+    record_id, article_id = last_ids(t)
+    try:
+        saved = spark.read.parquet(folder)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        version, rows = 0, macro.region_wide(t)
+    else:
+        version, *covered = saved.agg(F.max(F.struct(*marks))).first()[0]
+        months = staged(macro.touched_months(t, *covered), "touched-months")
+        kept = saved.where(F.col("version") == version).drop(*marks)
+        rows = (kept.join(F.broadcast(months), ["month_date", "region_id"], "left_anti")
+                .unionByName(macro.region_wide_at(t, months)))
+    values = (version + 1, record_id, article_id)
+    append = rows.withColumns({name: F.lit(value).cast("long") for name, value in zip(marks, values)})
+    append.write.mode("append").partitionBy("version").parquet(folder)
+    return spark.read.parquet(folder).where(F.col("version") == version + 1).select(*macro.WIDE_OUTPUT)
+
+
 def refresh_region_wide(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Load series and news into a store, then build the monthly regional table from it.
+    """Load series and news into a store, then bring its monthly regional table up to date.
 
     Both loads are checked before either is written, and the table is written after both.
     """
@@ -119,7 +153,20 @@ def refresh_region_wide(spark: SparkSession, root: str, store: str | None = None
     append_rows(series, table_path(store, "monthly_macro_indicators"))
     append_rows(news, table_path(store, "daily_news"))
     loaded = {name: stored_or_empty(spark, store, name) for name in ("monthly_macro_indicators", "daily_news")}
-    return staged(macro.region_wide(Tables(spark, root, loaded)), "monthly-region-wide")
+    return update_region_wide(Tables(spark, root, loaded), f"{store}/monthly_region_wide")
+
+
+def region_wide_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the monthly regional table that loading the fetched series and scored news adds or computes again."""
+    t = Tables(spark, root)
+    stored = {name: stored_or_empty(spark, root, name) for name in ("monthly_macro_indicators", "daily_news")}
+    before = last_ids(Tables(spark, root, stored))
+    _, series = new_series(spark, t, stored["monthly_macro_indicators"])
+    _, news = new_news(spark, t, stored["daily_news"])
+    loaded = {"monthly_macro_indicators": stored["monthly_macro_indicators"].unionByName(staged(series, "new-series")),
+              "daily_news": stored["daily_news"].unionByName(staged(news, "new-news"))}
+    after = Tables(spark, root, loaded)
+    return macro.region_wide_at(after, staged(macro.touched_months(after, *before), "touched-months"))
 
 
 def restore_series(wide: DataFrame, t: Tables, stored: DataFrame, codes: list[str]) -> DataFrame:

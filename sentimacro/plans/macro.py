@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sentimacro.functions.values import nan_to_null, pct_change
+from sentimacro.functions.values import month_start, nan_to_null, pct_change
 from sentimacro.operators import timeseries as ts
 from sentimacro.operators.dims import label_observations, with_region_columns
 from sentimacro.operators.news import monthly_sentiment as _monthly_sentiment
@@ -80,6 +80,38 @@ def region_wide(t: Tables) -> DataFrame:
     return wide_from(_labelled_changes(t), sentiment, t("source_regions"))
 
 
+def touched_months(t: Tables, record_id: int, article_id: int) -> DataFrame:
+    """Months and regions whose row in the wide table depends on rows stored after the given ids.
+
+    A new value also changes the difference of its series' next stored month.
+    """
+    series = ["agency_id", "indicator_id"]
+    stored = t("monthly_macro_indicators", "record_id", "month_date", *series)
+    added = stored.where(F.col("record_id") > record_id).select(*series).distinct()
+    months = (stored.join(added, series, "left_semi").groupBy(*series, "month_date")
+              .agg(F.max("record_id").alias("newest")).withColumn("added", F.col("newest") > record_id))
+    after_added = F.lag("added", 1, False).over(Window.partitionBy(*series).orderBy("month_date"))
+    months = months.withColumn("after_added", after_added).where("added or after_added")
+    news = t("daily_news", "article_id", "news_date", "region_id").where(F.col("article_id") > article_id)
+    return (months.join(t("source_agencies", "agency_id", "region_id"), "agency_id").select("month_date", "region_id")
+            .unionByName(news.select(month_start("news_date").alias("month_date"), "region_id")).distinct())
+
+
+def region_wide_at(t: Tables, months: DataFrame) -> DataFrame:
+    """Rows of the wide table for the given months and regions alone.
+
+    Series of other regions and news of other months never reach a shuffle.  ``months`` is small: one row per
+    month and region at most.
+    """
+    keys = ["month_date", "region_id"]
+    months = F.broadcast(months)
+    agencies = t("source_agencies").join(months, "region_id", "left_semi")
+    news = t("daily_news").withColumn("month_date", month_start("news_date")).join(months, keys, "left_semi")
+    series = t("monthly_macro_indicators").join(agencies, "agency_id", "left_semi")
+    needed = {"source_agencies": agencies, "daily_news": news, "monthly_macro_indicators": series}
+    return region_wide(Tables(t.spark, t.root, t.loaded | needed)).join(months, keys, "left_semi")
+
+
 def monthly_region_long(spark: SparkSession, root: str) -> DataFrame:
     """Each stored observation with details, change and its month's regional sentiment."""
     t = Tables(spark, root)

@@ -225,3 +225,26 @@ def test_value_history(spark, same_as_sql, root):
 
 def test_asset_inflation_impact(spark, same_as_sql, root):
     assert same_as_sql(research.asset_inflation_impact(spark, root), research.ASSET_INFLATION_IMPACT_SQL) > 0
+
+
+def test_wide_table_follows_loads(spark, root):
+    """Versions built from changes alone equal full rebuilds, and untouched months are not computed again."""
+    tables = {name: spark.read.parquet(table_path(root, name))
+              for name in ("monthly_macro_indicators", "daily_news")}
+    ids = {"monthly_macro_indicators": "record_id", "daily_news": "article_id"}
+    folder = work_folder(spark, "test-wide")
+    last = {name: tables[name].agg(F.max(key)).first()[0] for name, key in ids.items()}
+    for left_out in (40, 7, 7, 0):
+        held = {name: rows.where(F.col(ids[name]) <= last[name] - left_out) for name, rows in tables.items()}
+        t = Tables(spark, root, held)
+        assert spark_rows(jobs.update_region_wide(t, folder)) == spark_rows(macro.region_wide(t))
+    touched = macro.touched_months(Tables(spark, root), last["monthly_macro_indicators"] - 7, last["daily_news"])
+    assert 0 < touched.count() <= 14
+
+
+def test_changes_of_a_load_complete_the_old_table(spark, root):
+    keys = ["month_date", "region_id"]
+    changes = jobs.region_wide_changes(spark, root)
+    kept = macro.monthly_region_wide(spark, root).join(changes, keys, "left_anti")
+    whole = jobs.refresh_region_wide(spark, root)
+    assert changes.count() and spark_rows(kept.unionByName(changes)) == spark_rows(whole)
