@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from sentimacro.operators import access as acc
 from sentimacro.plans import access
@@ -22,6 +23,14 @@ def test_visible_regions_and_assets_match_sql(spark, root, same_as_sql):
     assert same_as_sql(access.accessible_assets(spark, root), access.ACCESSIBLE_ASSETS_SQL) > 0
 
 
+def test_monthly_rows_of_all_users_are_spread_over_tasks(spark, root, monkeypatch):
+    monkeypatch.setattr(access, "PAIRS_PER_TASK", 300, raising=False)
+    rows = access.user_monthly_wide(spark, root)
+    tasks = [r["count"] for r in rows.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert len(tasks) > 5
+    assert max(tasks) < sum(tasks) / 3
+
+
 D = dt.date(2024, 1, 1)
 US, EU = 1, 3
 CO_A = 1

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from sentimacro.operators import access as acc
 from sentimacro.operators import scoring as sc
 from sentimacro.operators.dims import link_by_name
 from sentimacro.operators.ingest import drop_incomplete, new_assets
-from sentimacro.operators.pairs import all_pairs, keyed_pairs
+from sentimacro.operators.pairs import all_pairs, keyed_pairs, member_lists
 from sentimacro.operators.retrieval import in_regions
 from sentimacro.sources import seeds
 
@@ -122,6 +123,14 @@ def test_all_pairs_meets_every_pair_once(spark):
     assert got == sorted((i, u) for i in range(37) for u in range(5))
 
 
+def test_member_lists_keep_repeated_and_null_members(spark):
+    pairs = [(u, k) for u in range(50) for k in (1, 2)] + [(7, 1), (None, 2), (None, 2)]
+    lists = member_lists(spark.createDataFrame(pairs, "user long, k long"), "user", "k", 50, 6,
+                         members_per_list=10).collect()
+    assert Counter((m.user, r.k) for r in lists for m in r.members) == Counter(pairs)
+    assert len(lists) > 2
+
+
 def test_keyed_pairs_equals_a_plain_join_with_a_hot_key(spark):
     # Key 1 holds most rows on both sides; key 3 is on one side only; nulls never match.
     left_rows = ([(i, 1) for i in range(400)] + [(400 + i, 2) for i in range(3)]
