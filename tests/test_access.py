@@ -31,6 +31,15 @@ def test_monthly_rows_of_all_users_are_spread_over_tasks(spark, root, monkeypatc
     assert max(tasks) < sum(tasks) / 3
 
 
+def test_assets_of_global_admins_are_spread_over_tasks(spark, root, monkeypatch):
+    monkeypatch.setattr(acc, "ASSETS_PER_TASK", 10, raising=False)
+    monkeypatch.setattr(acc, "PAIRS_PER_TASK", 100, raising=False)
+    rows = access.accessible_assets(spark, root)
+    tasks = [r["count"] for r in rows.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert len(tasks) > 10
+    assert max(tasks) < sum(tasks) / 3
+
+
 D = dt.date(2024, 1, 1)
 US, EU = 1, 3
 CO_A = 1
